@@ -9,10 +9,17 @@ dashboards use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetwatch.functions import cipher
 from fleetwatch.operators import detectors as det
-from fleetwatch.operators import metrics, scoring, telemetry
+from fleetwatch.operators import explain, governance, ledger, metrics, performance, registry, reports, scoring, telemetry
+from fleetwatch.operators import warehouse
+from fleetwatch.plans.fleet_scan import ALERT_COLUMNS, run_fleet_scan
+from fleetwatch.session import work_dir
+from fleetwatch.sources import backup, ingest, validate
 from fleetwatch.sources.tables import Tables
+from fleetwatch.streaming import bundles, events, fleet
 
 # ---------------------------------------------------------------- telemetry
 
@@ -144,3 +151,404 @@ def scan_health_score(spark: SparkSession, root: str) -> DataFrame:
 def severity_breakdown(spark: SparkSession, root: str) -> DataFrame:
     scans, f = _scans_and_findings(Tables(spark, root))
     return scoring.severity_breakdown(scans, f)
+
+
+def deadlock_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return telemetry.deadlock_cycles(Tables(spark, root).pg_activity)
+
+
+# ---------------------------------------------------------------- fleet scan, ledger and rules
+
+
+def fleet_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole fleet scan (findings, ledger, rule matches, alerts published together); the scan rows."""
+    paths = run_fleet_scan(spark, root)
+    return spark.read.parquet(paths["scans"])
+
+
+def reconcile_issue_ledger(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    scans, f = _scans_and_findings(t)
+    return ledger.reconcile(scans, f, t.detected_issues).select(*ledger.LEDGER_OUTPUT)
+
+
+def match_auto_rules(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    _, f = _scans_and_findings(t)
+    return ledger.match_auto_rules(f, t.remediation_rules)
+
+
+def apply_action_resolutions(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve issues from logged actions, write the next ledger version; the resolved rows."""
+    t = Tables(spark, root)
+    issues = t.detected_issues
+    resolved = ledger.action_resolutions(issues, t.remediation_actions)
+    out = work_dir(spark, "ledger")
+    resolved.write.parquet(f"{out}/resolved")
+    changed = spark.read.parquet(f"{out}/resolved")
+    ledger.apply_updates(issues, changed).write.parquet(f"{out}/detected_issues")
+    return changed.select(
+        "id", "connection_id", "issue_type", "severity", "is_resolved", "resolved_at", "resolved_by",
+        "resolution_notes", "detected_at",
+    )
+
+
+def backfill_issue_columns(spark: SparkSession, root: str) -> DataFrame:
+    b = ledger.backfill_issue_columns(Tables(spark, root).detected_issues)
+    return b.select("id", "source", "fingerprint", "issue_type", "severity", "is_resolved", "detected_at")
+
+
+# ---------------------------------------------------------------- ledger and registry reports
+
+
+def recent_issues(spark: SparkSession, root: str) -> DataFrame:
+    return reports.recent_issues(Tables(spark, root).detected_issues)
+
+
+def issue_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.issue_summary(Tables(spark, root).detected_issues)
+
+
+def issue_trend_24h(spark: SparkSession, root: str) -> DataFrame:
+    """Issues of the 24 hours before the ledger's latest detection."""
+    return reports.issue_trend_24h(Tables(spark, root).detected_issues)
+
+
+def stored_health_score(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.stored_health_score(t.db_connections, t.detected_issues)
+
+
+def open_severity_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.open_severity_counts(Tables(spark, root).detected_issues)
+
+
+def fleet_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.fleet_summary(t.db_connections, t.detected_issues)
+
+
+def connection_health(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.connection_health(t.db_connections, t.detected_issues)
+
+
+def connection_list(spark: SparkSession, root: str) -> DataFrame:
+    return reports.connection_list(Tables(spark, root).db_connections)
+
+
+def cluster_status(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cluster_status(Tables(spark, root).db_connections)
+
+
+def connection_availability(spark: SparkSession, root: str) -> DataFrame:
+    return reports.connection_availability(Tables(spark, root).db_connections)
+
+
+def rule_list(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rule_list(Tables(spark, root).remediation_rules)
+
+
+def rule_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rule_counts(Tables(spark, root).remediation_rules)
+
+
+def rule_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.rule_effectiveness(t.remediation_rules, t.remediation_actions)
+
+
+def action_log(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.action_log(t.remediation_actions, t.detected_issues, t.db_connections, t.remediation_rules)
+
+
+def applied_fixes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.applied_fixes(t.remediation_actions, t.detected_issues)
+
+
+def performance_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return performance.performance_report(
+        t.db_connections, t.pg_statements, t.pg_table_stats, t.detected_issues, t.remediation_actions
+    )
+
+
+# ---------------------------------------------------------------- incident warehouse
+
+
+def _incidents(t: Tables) -> DataFrame:
+    return warehouse.extract_incidents(t.detected_issues, t.db_connections, t.remediation_actions)
+
+
+def load_incident_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load the star twice (the second load adds nothing) and read the facts back with their members."""
+    t = Tables(spark, root)
+    star_dir = work_dir(spark, "star")
+    inc = _incidents(t)
+    warehouse.load_star(spark, star_dir, inc)
+    warehouse.load_star(spark, star_dir, inc)
+    return warehouse.star_incidents(warehouse.read_star(spark, star_dir))
+
+
+def incident_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The cube over all six dimensions with all four measures, no filters."""
+    return warehouse.incident_cube(_incidents(Tables(spark, root)))
+
+
+def incident_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.incident_heatmap(_incidents(Tables(spark, root)))
+
+
+def heatmap_grid(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.heatmap_grid(warehouse.incident_heatmap(_incidents(Tables(spark, root))))
+
+
+def incident_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The 30 days before the latest incident."""
+    return warehouse.incident_trend(_incidents(Tables(spark, root)))
+
+
+def incident_summary(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.incident_summary(_incidents(Tables(spark, root)))
+
+
+# ---------------------------------------------------------------- captured plans
+
+
+def _plans(spark: SparkSession, root: str) -> DataFrame:
+    return explain.plans_table(Tables(spark, root).plan_captures)
+
+
+def ingest_plan_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Write the plans table (document kept) and the quarantine; the plan rows without the document."""
+    rows, bad = explain.plan_rows(Tables(spark, root).plan_captures)
+    out = work_dir(spark, "plans")
+    rows.write.parquet(f"{out}/query_plans")
+    bad.write.parquet(f"{out}/_quarantine")
+    return spark.read.parquet(f"{out}/query_plans").select(
+        "capture_id", "connection_id", "query_hash", "query_text", "plan_type", "total_cost", "execution_ms",
+        "rows_examined", "has_seq_scan", "has_index_scan", "issue_id", "captured_at",
+    )
+
+
+def recent_plans(spark: SparkSession, root: str) -> DataFrame:
+    return explain.recent_plans(_plans(spark, root))
+
+
+def seq_scan_plans(spark: SparkSession, root: str) -> DataFrame:
+    return explain.seq_scan_plans(_plans(spark, root))
+
+
+def issue_plans(spark: SparkSession, root: str, issue_id: str | None = None) -> DataFrame:
+    """Plans of one issue; by default the issue of the most recent capture that names one."""
+    plans = _plans(spark, root)
+    if issue_id is None:
+        p = plans.filter(F.col("issue_id").isNotNull())
+        issue_id = p.select(F.max_by("issue_id", F.struct("captured_at", "capture_id"))).scalar()
+    return explain.issue_plans(plans, issue_id)
+
+
+DEFAULT_PLAN_PATTERN = [{"Plan": {"Node Type": "Seq Scan"}}]
+
+
+def search_plans(spark: SparkSession, root: str) -> DataFrame:
+    """Plans whose root operation is a sequential scan, found by JSON containment."""
+    return explain.search_plans(_plans(spark, root), DEFAULT_PLAN_PATTERN)
+
+
+def large_seq_scans(spark: SparkSession, root: str) -> DataFrame:
+    return explain.large_seq_scans(_plans(spark, root))
+
+
+def plan_diff(spark: SparkSession, root: str) -> DataFrame:
+    return explain.plan_diff(_plans(spark, root))
+
+
+# ---------------------------------------------------------------- registry changes and governance
+
+
+def connection_status(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the latest probes, write the next registry version; id, status and check columns."""
+    t = Tables(spark, root)
+    nxt = registry.connection_status(t.db_connections, t.scan_snapshots)
+    out = work_dir(spark, "registry")
+    nxt.write.parquet(f"{out}/db_connections")
+    return spark.read.parquet(f"{out}/db_connections").select("id", "status", "last_checked_at", "last_error")
+
+
+def audit_connection_changes(spark: SparkSession, root: str, actor: str = "fleet-scan") -> DataFrame:
+    t = Tables(spark, root)
+    before = t.db_connections
+    after = registry.connection_status(before, t.scan_snapshots)
+    return registry.audit_changes(before, after, "monitored_connections", actor)
+
+
+def cascade_delete_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Delete the connections in 'error' with their dependants; writes all four next versions together."""
+    t = Tables(spark, root)
+    conns = t.db_connections
+    ids = conns.filter(F.col("status") == "error").select("id")
+    nxt, counts = registry.cascade_delete(conns, t.detected_issues, t.remediation_actions, t.plan_captures, ids)
+    out = work_dir(spark, "cascade")
+    counts.write.parquet(f"{out}/_counts")
+    for name, df in nxt.items():
+        df.write.parquet(f"{out}/{name}")
+    spark.createDataFrame([(out,)], "version string").write.parquet(f"{out}/_PUBLISHED")
+    return spark.read.parquet(f"{out}/_counts")
+
+
+DEFAULT_ROW_POLICIES = ["severity = 'critical'", "source = 'manual' AND NOT is_resolved"]
+
+
+def apply_row_policies(spark: SparkSession, root: str) -> DataFrame:
+    """Publish critical issues and open manual issues."""
+    d = governance.apply_row_policies(Tables(spark, root).detected_issues, DEFAULT_ROW_POLICIES)
+    return d.select("id", "connection_id", "issue_type", "severity", "is_resolved", "detected_at")
+
+
+def authorize_requests(spark: SparkSession, root: str) -> DataFrame:
+    return governance.authorize_requests(Tables(spark, root).api_requests)
+
+
+def encrypt_connection_secrets(spark: SparkSession, root: str, secret: str) -> DataFrame:
+    c = Tables(spark, root).db_connections
+    return c.select("id", cipher.encrypt(F.col("username"), secret).alias("username_encrypted"))
+
+
+def validate_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean registry and the quarantine; the failing rows with their reasons."""
+    clean, bad = validate.validate_connections(Tables(spark, root).db_connections)
+    out = work_dir(spark, "registry_checks")
+    clean.write.parquet(f"{out}/db_connections")
+    bad.write.parquet(f"{out}/_quarantine")
+    return spark.read.parquet(f"{out}/_quarantine")
+
+
+# ---------------------------------------------------------------- landing and backups
+
+
+def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_snapshots(spark, root)
+
+
+OPERATIONAL_TABLES = ("db_connections", "detected_issues", "remediation_rules", "remediation_actions", "plan_captures")
+
+
+def _snapshot_all(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    t = Tables(spark, root)
+    as_of = t.detected_issues.agg(F.max("detected_at")).first()[0]
+    backup_root = work_dir(spark, "backups")
+    hist = backup.snapshot_tables(spark, {n: t.read(n) for n in OPERATIONAL_TABLES}, backup_root, "fleet", as_of)
+    return backup_root, hist
+
+
+def snapshot_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Export the operational tables as one snapshot named after the ledger's latest detection time."""
+    _, hist = _snapshot_all(spark, root)
+    return hist.drop("id")
+
+
+def backup_report(spark: SparkSession, root: str) -> DataFrame:
+    backup_root, _ = _snapshot_all(spark, root)
+    t = Tables(spark, root)
+    return backup.backup_report(backup.backup_history(spark, backup_root), t.db_connections)
+
+
+# ---------------------------------------------------------------- streams
+#
+# Each stream job lands the tables (or data derived from them) in arrival
+# order in two installments and runs the streaming query once per
+# installment from the same checkpoint, as a stream that is stopped and
+# restarted between arrivals.
+
+
+def _snapshot_tables(t: Tables) -> dict[str, DataFrame]:
+    return {n: t.read(n) for n in ("scan_snapshots", "pg_activity", "pg_statements", "pg_table_stats", "mssql_sessions", "mssql_query_stats")}
+
+
+def _arrive(slices: list[DataFrame], landing: str, start, legs: int = 2) -> None:
+    """Land ``slices`` in ``legs`` installments; after each, run the stream until it has caught up."""
+    per = max(1, -(-len(slices) // legs))
+    for i in range(0, len(slices), per):
+        for s in slices[i : i + per]:
+            bundles.append_slice(s, landing)
+        q = start()
+        q.awaitTermination()
+
+
+def _run_fleet_stream(spark: SparkSession, root: str) -> fleet.FleetScanStream:
+    t = Tables(spark, root)
+    base = work_dir(spark, "fleet_stream")
+    stream = fleet.FleetScanStream(spark, t.db_connections, t.detected_issues, t.remediation_rules, f"{base}/out")
+    slices = bundles.bundle_slices(_snapshot_tables(t), parts=4)
+    landing, ckpt = f"{base}/landing", f"{base}/checkpoint"
+    _arrive(slices, landing, lambda: stream.start(landing, ckpt, trigger={"availableNow": True}))
+    return stream
+
+
+def stream_fleet_scan(spark: SparkSession, root: str) -> DataFrame:
+    return _run_fleet_stream(spark, root).scans()
+
+
+def critical_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return _run_fleet_stream(spark, root).alerts().select(*ALERT_COLUMNS)
+
+
+def stream_live_metrics(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    base = work_dir(spark, "live_stream")
+    stream = fleet.LiveMetricsStream(spark, t.db_connections, f"{base}/out")
+    slices = bundles.bundle_slices(_snapshot_tables(t), parts=4)
+    landing, ckpt = f"{base}/landing", f"{base}/checkpoint"
+    _arrive(slices, landing, lambda: stream.start(landing, ckpt, trigger={"availableNow": True}))
+    return stream.current()
+
+
+def _time_slices(df: DataFrame, ts: str, parts: int) -> list[DataFrame]:
+    t = F.unix_micros(ts)
+    lo, hi = df.select(F.min(t)).scalar(), df.select(F.max(t)).scalar()
+    p = F.floor((t - lo) * parts / F.greatest(hi - lo + 1, F.lit(1))).cast("int")
+    d = df.withColumn("_part", p)
+    return [d.filter(F.col("_part") == i).drop("_part") for i in range(parts)]
+
+
+def _run_event_feed(spark: SparkSession, root: str) -> str:
+    t = Tables(spark, root)
+    stream = _run_fleet_stream(spark, root)
+    base = work_dir(spark, "event_feed")
+    feed = f"{base}/feed"
+    landing = f"{base}/actions_landing"
+    _arrive(
+        _time_slices(t.remediation_actions, "applied_at", 4),
+        landing,
+        lambda: events.start_action_feed(spark, landing, feed, f"{base}/ckpt_actions", trigger={"availableNow": True}),
+    )
+    q = events.start_alert_feed(spark, f"{stream.out}/alerts", feed, f"{base}/ckpt_alerts", trigger={"availableNow": True})
+    q.awaitTermination()
+    return feed
+
+
+def event_feed(spark: SparkSession, root: str) -> DataFrame:
+    return events.read_feed(spark, _run_event_feed(spark, root))
+
+
+def latest_events(spark: SparkSession, root: str) -> DataFrame:
+    feed = _run_event_feed(spark, root)
+    base = work_dir(spark, "latest_events")
+    s = events.LatestEventsStream(spark, f"{base}/out")
+    s.start(feed, f"{base}/checkpoint", trigger={"availableNow": True}).awaitTermination()
+    return s.current()
+
+
+def login_bursts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    base = work_dir(spark, "login_bursts")
+    landing, out = f"{base}/landing", f"{base}/flags"
+    _arrive(
+        _time_slices(t.api_requests, "ts", 4),
+        landing,
+        lambda: events.start_login_bursts(spark, landing, out, f"{base}/checkpoint", trigger={"availableNow": True}),
+    )
+    return spark.read.schema(events.BURST_SCHEMA).parquet(out)

@@ -413,3 +413,111 @@ SELECT connection_id, snapshot_ts, CAST(rn AS INTEGER) AS rank, schemaname, reln
        idx_tup_read, idx_tup_fetch
 FROM r WHERE rn <= 20
 """
+
+
+# ---------------------------------------------------------------- wait-for cycles
+
+DEADLOCK_SCHEMA = "connection_id string, snapshot_ts timestamp, pid int, cycle_min_pid int, cycle_size int"
+
+
+def snapshot_cycles_fn():
+    """The grouped function of ``deadlock_cycles``: one snapshot's edges in, its cycle members out.
+
+    Built as a closure so that executors receive it whole, without importing
+    this package.
+    """
+    import pandas as pd
+
+    def strong_components(edges: dict) -> list[list]:
+        # Tarjan's strongly connected components, iterative (no recursion limit)
+        index: dict = {}
+        low: dict = {}
+        on_stack: set = set()
+        stack: list = []
+        comps: list[list] = []
+        counter = 0
+        for root in edges:
+            if root in index:
+                continue
+            index[root] = low[root] = counter
+            counter += 1
+            stack.append(root)
+            on_stack.add(root)
+            work = [(root, iter(edges[root]))]
+            while work:
+                v, it = work[-1]
+                descended = False
+                for w in it:
+                    if w not in index:
+                        index[w] = low[w] = counter
+                        counter += 1
+                        stack.append(w)
+                        on_stack.add(w)
+                        work.append((w, iter(edges[w])))
+                        descended = True
+                        break
+                    if w in on_stack:
+                        low[v] = min(low[v], index[w])
+                if descended:
+                    continue
+                work.pop()
+                if work:
+                    u = work[-1][0]
+                    low[u] = min(low[u], low[v])
+                if low[v] == index[v]:
+                    comp = []
+                    while True:
+                        w = stack.pop()
+                        on_stack.discard(w)
+                        comp.append(w)
+                        if w == v:
+                            break
+                    comps.append(comp)
+        return comps
+
+    def cycles(pdf: pd.DataFrame) -> pd.DataFrame:
+        edges: dict = {}
+        for a, b in zip(pdf["blocked_pid"].tolist(), pdf["blocking_pid"].tolist()):
+            edges.setdefault(a, set()).add(b)
+            edges.setdefault(b, set())
+        cid, ts = pdf["connection_id"].iloc[0], pdf["snapshot_ts"].iloc[0]
+        rows = []
+        for comp in strong_components(edges):
+            if len(comp) > 1 or comp[0] in edges[comp[0]]:
+                m = min(comp)
+                rows.extend((cid, ts, int(p), int(m), len(comp)) for p in comp)
+        return pd.DataFrame(rows, columns=["connection_id", "snapshot_ts", "pid", "cycle_min_pid", "cycle_size"])
+
+    return cycles
+
+
+def deadlock_cycles(activity: DataFrame) -> DataFrame:
+    """Sessions on a directed cycle of the wait-for graph of their snapshot, chains of any length.
+
+    The graph of one snapshot has an edge blocked -> blocking for each blocked-by
+    pair; its strongly connected components with two or more pids, or with a
+    self edge, are deadlocks.  Each snapshot's edges (bounded by the server's
+    sessions) form one group, evaluated with Tarjan's algorithm in a grouped
+    pandas function; snapshots spread over all tasks.
+    """
+    edges = blocking_pairs(activity).select(*K, "blocked_pid", "blocking_pid").distinct()
+    return edges.groupBy(*K).applyInPandas(snapshot_cycles_fn(), DEADLOCK_SCHEMA)
+
+
+DEADLOCK_CYCLES_SQL = """
+WITH RECURSIVE d AS (SELECT DISTINCT * FROM pg_activity),
+e AS (SELECT DISTINCT b.connection_id, b.snapshot_ts, b.pid AS a, x.pid AS b
+      FROM (SELECT connection_id, snapshot_ts, pid, unnest(list_distinct(blocking_pids)) AS bp FROM d) b
+      JOIN d x ON x.connection_id = b.connection_id AND x.snapshot_ts = b.snapshot_ts AND x.pid = b.bp),
+r(connection_id, snapshot_ts, a, b) AS (
+  SELECT connection_id, snapshot_ts, a, b FROM e
+  UNION
+  SELECT r.connection_id, r.snapshot_ts, r.a, e.b FROM r JOIN e
+    ON e.connection_id = r.connection_id AND e.snapshot_ts = r.snapshot_ts AND e.a = r.b),
+c AS (SELECT r1.connection_id, r1.snapshot_ts, r1.a AS pid, r1.b AS other
+      FROM r r1 JOIN r r2 ON r1.connection_id = r2.connection_id AND r1.snapshot_ts = r2.snapshot_ts
+                          AND r1.a = r2.b AND r1.b = r2.a)
+SELECT connection_id, snapshot_ts, CAST(pid AS INTEGER) AS pid, CAST(min(other) AS INTEGER) AS cycle_min_pid,
+       CAST(count(DISTINCT other) AS INTEGER) AS cycle_size
+FROM c GROUP BY connection_id, snapshot_ts, pid
+"""
