@@ -253,7 +253,7 @@ def slow_query(statement_rows: DataFrame, threshold_ms: float = 500.0) -> DataFr
         5,
         "slow_query",
         F.when(F.col("mean_ms") > 2000, "high").otherwise("warning"),
-        F.format_string("Slow query: %s ms on average", F.format_number(F.col("mean_ms"), 2)),
+        F.lit("Slow query"),
         F.format_string("%s (%s calls)", left(F.col("query"), 160), F.format_number(F.col("calls"), 0)),
         _lit_str(None),
         "Inspect the plan with EXPLAIN (ANALYZE, BUFFERS), then add an index or rewrite the statement.",
@@ -407,7 +407,7 @@ def mssql_slow_query(stat_rows: DataFrame) -> DataFrame:
         9,
         "slow_query",
         F.when(F.col("mean_ms") > 1000, "high").otherwise("warning"),
-        F.format_string("Slow cached statement: %d ms on average", F.col("mean_ms")),
+        F.lit("Slow cached statement"),
         F.format_string("%s (%s executions)", left(F.col("sql_text"), 160), F.format_number(F.col("execution_count"), 0)),
         _lit_str(None),
         "Review the statement's plan and indexes; consider updating statistics.",
@@ -556,3 +556,202 @@ SCAN_FINDINGS_OUTPUT = [
     "connection_id", "snapshot_ts", "finding_no", "detector", "issue_type", "severity", "fingerprint",
     "affected", "autofix", "safe_auto", "title",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_K = "connection_id, snapshot_ts"
+_EXACT_PCT = (
+    "CAST((CAST({p} AS HUGEINT) * 20000 + ({w})) // (2 * CAST({w} AS HUGEINT)) AS DOUBLE) / 100"
+)
+
+_D1 = f"""
+WITH s AS (SELECT DISTINCT ON ({_K}) * FROM scan_snapshots
+           WHERE blks_hit IS NOT NULL AND blks_read IS NOT NULL AND blks_hit + blks_read > 0),
+r AS (SELECT *, {_EXACT_PCT.format(p="blks_hit", w="blks_hit + blks_read")} AS cache_hit_ratio FROM s)
+SELECT {_K}, 1 AS detector, 1 AS det_order, 'low_cache_hit' AS issue_type,
+       CASE WHEN cache_hit_ratio < 80 THEN 'high' ELSE 'warning' END AS severity,
+       'low_cache_hit' AS fingerprint, CAST(NULL AS VARCHAR) AS affected, false AS autofix, false AS safe_auto,
+       'Low buffer cache hit ratio' AS title, cache_hit_ratio
+FROM r WHERE cache_hit_ratio < 90
+"""
+
+_D2 = f"""
+WITH g AS (SELECT {_K}, count(*) FILTER (WHERE state = 'idle in transaction') AS idle_count
+           FROM (SELECT DISTINCT * FROM pg_activity) GROUP BY ALL)
+SELECT {_K}, 2 AS detector, 1 AS det_order, 'idle_in_transaction' AS issue_type,
+       CASE WHEN idle_count > 3 THEN 'warning' ELSE 'info' END AS severity, 'idle_in_transaction' AS fingerprint,
+       CAST(NULL AS VARCHAR) AS affected, false AS autofix, false AS safe_auto,
+       'Sessions idle in transaction' AS title, idle_count
+FROM g WHERE idle_count > 0
+"""
+
+_D3 = f"""
+WITH d AS (SELECT DISTINCT * FROM pg_table_stats WHERE n_dead_tup > 50),
+b AS (SELECT *, {_EXACT_PCT.format(p="n_dead_tup", w="n_live_tup + n_dead_tup")} AS bloat_pct FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY {_K}
+        ORDER BY bloat_pct DESC, n_live_tup DESC, schemaname, relname, n_dead_tup, seq_scan) AS rn FROM b)
+SELECT {_K}, 3 AS detector, rn AS det_order, 'table_bloat' AS issue_type,
+       CASE WHEN bloat_pct >= 40 THEN 'high' ELSE 'warning' END AS severity,
+       'table_bloat:' || schemaname || '.' || relname AS fingerprint, schemaname || '.' || relname AS affected,
+       true AS autofix, true AS safe_auto, 'Table bloat on ' || schemaname || '.' || relname AS title,
+       bloat_pct, n_dead_tup
+FROM r WHERE rn <= 5 AND bloat_pct >= 20
+"""
+
+_D4 = f"""
+WITH d AS (SELECT DISTINCT * FROM pg_table_stats
+           WHERE seq_scan > 50 AND n_live_tup > 1000 AND (idx_scan IS NULL OR seq_scan > 2 * idx_scan)),
+r AS (SELECT *, row_number() OVER (PARTITION BY {_K}
+        ORDER BY seq_scan DESC, schemaname, relname, n_live_tup, idx_scan NULLS LAST) AS rn FROM d)
+SELECT {_K}, 4 AS detector, rn AS det_order, 'missing_index' AS issue_type, 'warning' AS severity,
+       'missing_index:' || schemaname || '.' || relname AS fingerprint, schemaname || '.' || relname AS affected,
+       false AS autofix, false AS safe_auto, 'Possible missing index on ' || schemaname || '.' || relname AS title,
+       seq_scan, idx_scan, n_live_tup
+FROM r WHERE rn <= 5
+"""
+
+_D5 = f"""
+WITH d AS (SELECT DISTINCT * FROM pg_statements WHERE mean_exec_time > 500),
+r AS (SELECT *, row_number() OVER (PARTITION BY {_K}
+        ORDER BY mean_exec_time DESC, query, queryid NULLS LAST, calls, max_exec_time, total_exec_time, rows) AS rn
+      FROM d),
+m AS (SELECT *, CAST(round(CAST(mean_exec_time AS DECIMAL(38,10)), 2) AS DOUBLE) AS mean_ms FROM r WHERE rn <= 5)
+SELECT {_K}, 5 AS detector, rn AS det_order, 'slow_query' AS issue_type,
+       CASE WHEN mean_ms > 2000 THEN 'high' ELSE 'warning' END AS severity,
+       'slow_query:' || substring(query, 1, 80) AS fingerprint, CAST(NULL AS VARCHAR) AS affected,
+       false AS autofix, false AS safe_auto, 'Slow query' AS title,
+       queryid, substring(query, 1, 160) AS query_160, calls, mean_ms
+FROM m
+"""
+
+_D6 = f"""
+WITH d AS (SELECT DISTINCT * FROM pg_activity
+           WHERE xact_start IS NOT NULL AND epoch_us(snapshot_ts) - epoch_us(xact_start) > 60000000),
+r AS (SELECT *, row_number() OVER (PARTITION BY {_K}
+        ORDER BY xact_start, pid, state NULLS LAST, usename NULLS LAST, query NULLS LAST) AS rn,
+             (epoch_us(snapshot_ts) - epoch_us(xact_start) + 500000) // 1000000 AS xact_secs FROM d)
+SELECT {_K}, 6 AS detector, rn AS det_order, 'long_transaction' AS issue_type,
+       CASE WHEN xact_secs > 300 THEN 'high' ELSE 'warning' END AS severity,
+       'long_transaction:' || pid AS fingerprint, 'PID ' || pid AS affected, true AS autofix, false AS safe_auto,
+       'Long-running transaction (PID ' || pid || ')' AS title, pid, CAST(xact_secs AS BIGINT) AS xact_secs
+FROM r WHERE rn <= 5
+"""
+
+_D7 = f"""
+WITH d AS (SELECT DISTINCT * FROM pg_activity),
+b AS (SELECT {_K}, pid AS blocked_pid, unnest(list_distinct(blocking_pids)) AS blocking_pid
+      FROM d WHERE len(blocking_pids) > 0),
+p AS (SELECT DISTINCT b.* FROM b JOIN d x
+        ON x.connection_id = b.connection_id AND x.snapshot_ts = b.snapshot_ts AND x.pid = b.blocking_pid),
+r AS (SELECT *, row_number() OVER (PARTITION BY {_K} ORDER BY blocked_pid, blocking_pid) AS rn FROM p)
+SELECT {_K}, 7 AS detector, rn AS det_order, 'lock_contention' AS issue_type, 'critical' AS severity,
+       'lock_contention:' || blocking_pid AS fingerprint, 'PID ' || blocked_pid || ' ← ' || blocking_pid AS affected,
+       true AS autofix, false AS safe_auto,
+       'Lock contention: PID ' || blocked_pid || ' blocked by PID ' || blocking_pid AS title, blocked_pid, blocking_pid
+FROM r WHERE rn <= 5
+"""
+
+_D8 = f"""
+WITH d AS (SELECT DISTINCT * FROM mssql_sessions
+           WHERE sql_handle IS NOT NULL AND blocking_session_id IS NOT NULL AND blocking_session_id <> 0
+             AND sql_text IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY {_K} ORDER BY session_id, blocking_session_id, sql_handle) AS rn FROM d)
+SELECT {_K}, 8 AS detector, rn AS det_order, 'lock_contention' AS issue_type, 'critical' AS severity,
+       'lock_contention:' || blocking_session_id AS fingerprint,
+       'SPID ' || session_id || ' <- ' || blocking_session_id AS affected, true AS autofix, false AS safe_auto,
+       'Blocked request: SPID ' || session_id || ' waits on SPID ' || blocking_session_id AS title,
+       session_id, blocking_session_id, substring(sql_text, 1, 200) AS query_200
+FROM r WHERE rn <= 5
+"""
+
+_D9 = f"""
+WITH d AS (SELECT DISTINCT * FROM mssql_query_stats WHERE sql_text IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY {_K}
+        ORDER BY total_elapsed_time DESC, sql_handle, execution_count, sql_text) AS rn FROM d),
+m AS (SELECT *, CASE WHEN execution_count <> 0 THEN (total_elapsed_time // execution_count) // 1000 END AS mean_ms
+      FROM r WHERE rn <= 5)
+SELECT {_K}, 9 AS detector, rn AS det_order, 'slow_query' AS issue_type,
+       CASE WHEN mean_ms > 1000 THEN 'high' ELSE 'warning' END AS severity,
+       'slow_query:' || substring(sql_text, 1, 80) AS fingerprint, CAST(NULL AS VARCHAR) AS affected,
+       false AS autofix, false AS safe_auto, 'Slow cached statement' AS title,
+       sql_handle, execution_count AS calls, CAST(mean_ms AS BIGINT) AS mean_ms, substring(sql_text, 1, 160) AS query_160
+FROM m WHERE mean_ms > 200
+"""
+
+_OUT = "connection_id, snapshot_ts, issue_type, severity, fingerprint, affected, autofix, safe_auto"
+DETECT_LOW_CACHE_HIT_SQL = f"SELECT {_OUT}, cache_hit_ratio FROM ({_D1})"
+DETECT_IDLE_IN_TRANSACTION_SQL = f"SELECT {_OUT}, idle_count FROM ({_D2})"
+DETECT_TABLE_BLOAT_SQL = f"SELECT {_OUT}, bloat_pct, n_dead_tup FROM ({_D3})"
+DETECT_MISSING_INDEX_SQL = f"SELECT {_OUT}, seq_scan, idx_scan, n_live_tup FROM ({_D4})"
+DETECT_SLOW_QUERY_SQL = f"SELECT {_OUT}, queryid, query_160, calls, mean_ms FROM ({_D5})"
+DETECT_LONG_TRANSACTION_SQL = f"SELECT {_OUT}, pid, xact_secs FROM ({_D6})"
+DETECT_LOCK_CONTENTION_SQL = f"SELECT {_OUT}, blocked_pid, blocking_pid FROM ({_D7})"
+DETECT_MSSQL_BLOCKING_SQL = f"SELECT {_OUT}, session_id, blocking_session_id, query_200 FROM ({_D8})"
+DETECT_MSSQL_SLOW_QUERY_SQL = f"SELECT {_OUT}, sql_handle, calls, mean_ms, query_160 FROM ({_D9})"
+
+_COMMON = f"{_K}, detector, det_order, issue_type, severity, fingerprint, affected, autofix, safe_auto, title"
+_SCANS = f"""
+SELECT s.connection_id, s.snapshot_ts, c.db_type AS engine, s.sources_read
+FROM (SELECT DISTINCT ON ({_K}) * FROM scan_snapshots) s JOIN db_connections c ON c.id = s.connection_id
+WHERE c.status <> 'paused'
+"""
+_FINDINGS = f"""
+WITH f AS ({" UNION ALL ".join(f"SELECT {_COMMON} FROM ({d})" for d in (_D1, _D2, _D3, _D4, _D5, _D6, _D7, _D8, _D9))}),
+sc AS ({_SCANS}),
+j AS (SELECT f.* FROM f JOIN sc USING ({_K})
+      WHERE (sc.engine = 'postgresql' AND f.detector <= 7) OR (sc.engine = 'mssql' AND f.detector >= 8))
+SELECT *, CAST(row_number() OVER (PARTITION BY {_K}
+        ORDER BY CASE severity WHEN 'critical' THEN 1 WHEN 'high' THEN 2 WHEN 'warning' THEN 3 WHEN 'info' THEN 4 ELSE 5 END,
+                 detector, det_order, fingerprint) AS INTEGER) AS finding_no
+FROM j
+"""
+
+SCAN_FINDINGS_SQL = f"""
+SELECT connection_id, snapshot_ts, finding_no, CAST(detector AS INTEGER) AS detector, issue_type, severity, fingerprint,
+       affected, autofix, safe_auto, title
+FROM ({_FINDINGS})
+"""
+
+_COUNTS = f"""
+WITH sc AS ({_SCANS}),
+c AS (SELECT {_K}, count(*) AS total,
+             count(*) FILTER (WHERE severity = 'critical') AS critical,
+             count(*) FILTER (WHERE severity = 'high') AS high,
+             count(*) FILTER (WHERE severity = 'warning') AS warning,
+             count(*) FILTER (WHERE severity = 'info') AS info
+      FROM ({_FINDINGS}) GROUP BY ALL)
+SELECT sc.connection_id, sc.snapshot_ts, sc.engine, sc.sources_read,
+       coalesce(total, 0) AS total, coalesce(critical, 0) AS critical, coalesce(high, 0) AS high,
+       coalesce(warning, 0) AS warning, coalesce(info, 0) AS info
+FROM sc LEFT JOIN c USING ({_K})
+"""
+
+_SCORE = (
+    "CASE WHEN len(sources_read) > 0 THEN CAST(greatest(0, 100 - (22 * critical + 13 * high + 6 * warning + 2 * info))"
+    " AS INTEGER) END"
+)
+_BAND = (
+    "CASE WHEN {s} >= 80 THEN 'Healthy' WHEN {s} >= 50 THEN 'Degraded' WHEN {s} IS NOT NULL THEN 'At Risk' END"
+)
+
+SCAN_HEALTH_SCORE_SQL = f"""
+SELECT {_K}, CAST(22 * critical + 13 * high + 6 * warning + 2 * info AS BIGINT) AS penalty,
+       {_SCORE} AS health_score, {_BAND.format(s=_SCORE)} AS band
+FROM ({_COUNTS})
+"""
+
+SEVERITY_BREAKDOWN_SQL = f"""
+SELECT {_K}, total, critical, high, warning, info,
+       critical / greatest(1, critical, high, warning, info) AS critical_share,
+       high / greatest(1, critical, high, warning, info) AS high_share,
+       warning / greatest(1, critical, high, warning, info) AS warning_share,
+       info / greatest(1, critical, high, warning, info) AS info_share
+FROM ({_COUNTS})
+"""
+
+FLEET_SCAN_SQL = f"""
+SELECT {_K}, engine, total AS finding_count, critical, high, warning, info,
+       {_SCORE} AS health_score, {_BAND.format(s=_SCORE)} AS band
+FROM ({_COUNTS})
+"""

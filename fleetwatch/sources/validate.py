@@ -58,7 +58,7 @@ r AS (SELECT id, list_sort(list_distinct(list_filter([
         CASE WHEN status NOT IN ('active', 'paused', 'error') THEN 'status' END,
         CASE WHEN NOT regexp_full_match(id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}') THEN 'id_format' END,
         CASE WHEN regexp_full_match(host, '[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}\x{0085}]*') THEN 'host_blank' END,
-        CASE WHEN n > 1 THEN 'duplicate_id' END], x -> x IS NOT NULL))) AS reasons
+        CASE WHEN n > 1 THEN 'duplicate_id' END], lambda x: x IS NOT NULL))) AS reasons
       FROM c)
 SELECT id, reasons FROM r WHERE len(reasons) > 0
 """
