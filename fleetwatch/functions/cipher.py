@@ -22,11 +22,18 @@ def _b64(b: Column) -> Column:
 
 
 def encrypt(plain: Column, secret: str) -> Column:
-    """Encrypt a text column; null stays null."""
+    """Encrypt a text column; null stays null.
+
+    ``aes_encrypt`` draws a fresh IV on every evaluation, so its result is
+    bound once (as the element of a one-element array) before it is split into
+    IV and ciphertext; referencing it twice would mix two encryptions.
+    """
     blob = F.aes_encrypt(F.encode(plain, "UTF-8"), _key(secret), F.lit("CBC"), F.lit("PKCS"))
-    iv = F.substring(blob, 1, 16)
-    ct = F.call_function("substr", blob, F.lit(17))
-    return F.when(plain.isNotNull(), F.concat(_b64(iv), F.lit(":"), _b64(ct)))
+
+    def to_text(b: Column) -> Column:
+        return F.concat(_b64(F.substring(b, 1, 16)), F.lit(":"), _b64(F.call_function("substr", b, F.lit(17))))
+
+    return F.when(plain.isNotNull(), F.element_at(F.transform(F.array(blob), to_text), 1))
 
 
 def decrypt(token: Column, secret: str) -> Column:
