@@ -10,9 +10,10 @@ PostgreSQL detectors (numbers 1-7): low cache hit, idle in transaction, table
 bloat, missing index, slow query, long transaction and lock contention.  SQL
 Server detectors (8, 9): blocked requests and slow cached statements.
 
-All work is per snapshot: each statistics table is de-duplicated and clustered
-by K once, the detectors reading the same table share that shuffle, and the
-per-snapshot top 5 limits are window ranks over K.
+All work is per snapshot: each detector filters its candidate rows, reduces
+them to the columns it reads plus a fingerprint of the whole row (so repeated
+rows are dropped without shuffling wide texts), clusters them by K, and takes
+its per-snapshot top 5 with a window rank over K.
 """
 
 from __future__ import annotations
@@ -108,10 +109,13 @@ def low_cache_hit(snapshots: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- D2 idle in transaction
 
 
-def idle_in_transaction(activity_rows: DataFrame) -> DataFrame:
-    """Sessions idle inside an open transaction: warning above 3, else info."""
-    g = activity_rows.groupBy(*K).agg(F.count_if(F.col("state") == "idle in transaction").alias("idle_count"))
-    g = g.filter(F.col("idle_count") > 0)
+def idle_in_transaction(activity: DataFrame) -> DataFrame:
+    """Sessions idle inside an open transaction: warning above 3, else info.
+
+    Only rows in that state are de-duplicated and counted.
+    """
+    idle = distinct_rows(activity.filter(F.col("state") == "idle in transaction"), keep=[])
+    g = idle.groupBy(*K).agg(F.count(F.lit(1)).alias("idle_count"))
     return _finding(
         g,
         2,
@@ -135,9 +139,13 @@ def idle_in_transaction(activity_rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- D3 table bloat
 
 
-def table_bloat_findings(table_rows: DataFrame) -> DataFrame:
+def table_bloat_findings(table_stats: DataFrame) -> DataFrame:
     """Of the 5 most bloated tables with over 50 dead tuples, those at 20% or more; 40% is high."""
-    c = table_rows.filter(F.col("n_dead_tup") > 50).withColumn(
+    rows = distinct_rows(
+        table_stats.filter(F.col("n_dead_tup") > 50),
+        keep=["schemaname", "relname", "n_live_tup", "n_dead_tup", "seq_scan"],
+    )
+    c = rows.withColumn(
         "bloat_pct", pct_2dp_exact(F.col("n_dead_tup"), F.col("n_live_tup") + F.col("n_dead_tup"))
     )
     c = top_per_snapshot(
@@ -181,12 +189,15 @@ def table_bloat_findings(table_rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- D4 missing index
 
 
-def missing_index(table_rows: DataFrame) -> DataFrame:
+def missing_index(table_stats: DataFrame) -> DataFrame:
     """Large tables scanned sequentially far more than by index: the 5 with most sequential scans."""
-    c = table_rows.filter(
-        (F.col("seq_scan") > 50)
-        & (F.col("n_live_tup") > 1000)
-        & (F.col("idx_scan").isNull() | (F.col("seq_scan") > F.col("idx_scan") * 2))
+    c = distinct_rows(
+        table_stats.filter(
+            (F.col("seq_scan") > 50)
+            & (F.col("n_live_tup") > 1000)
+            & (F.col("idx_scan").isNull() | (F.col("seq_scan") > F.col("idx_scan") * 2))
+        ),
+        keep=["schemaname", "relname", "n_live_tup", "seq_scan", "idx_scan"],
     )
     c = top_per_snapshot(
         c,
@@ -231,9 +242,9 @@ def missing_index(table_rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- D5 slow query
 
 
-def slow_query(statement_rows: DataFrame, threshold_ms: float = 500.0) -> DataFrame:
+def slow_query(statements: DataFrame, threshold_ms: float = 500.0) -> DataFrame:
     """The 5 statements per snapshot slowest by mean above 500 ms; above 2000 ms (2 decimals) is high."""
-    c = statement_rows.filter(F.col("mean_exec_time") > threshold_ms)
+    c = distinct_rows(statements.filter(F.col("mean_exec_time") > threshold_ms))
     c = top_per_snapshot(
         c,
         [
@@ -269,11 +280,11 @@ def slow_query(statement_rows: DataFrame, threshold_ms: float = 500.0) -> DataFr
 # ---------------------------------------------------------------- D6 long transaction
 
 
-def long_transaction(activity_rows: DataFrame, min_secs: int = 60) -> DataFrame:
+def long_transaction(activity: DataFrame, min_secs: int = 60) -> DataFrame:
     """The 5 oldest transactions open longer than 60 s; over 300 s (rounded) is high."""
     age = micros_between(F.col("snapshot_ts"), F.col("xact_start"))
-    c = activity_rows.filter(F.col("xact_start").isNotNull()).withColumn("age_us", age)
-    c = c.filter(F.col("age_us") > F.lit(min_secs * 1_000_000))
+    old = activity.filter(F.col("xact_start").isNotNull() & (age > F.lit(min_secs * 1_000_000)))
+    c = distinct_rows(old, keep=["pid", "xact_start", "state", "usename", "query"]).withColumn("age_us", age)
     c = top_per_snapshot(
         c,
         [
@@ -312,15 +323,19 @@ def long_transaction(activity_rows: DataFrame, min_secs: int = 60) -> DataFrame:
 # ---------------------------------------------------------------- D7 lock contention
 
 
-def lock_contention(activity_rows: DataFrame) -> DataFrame:
-    """Up to 5 blocked-by pairs per snapshot (smallest blocked, then blocking pid), all critical."""
-    blocked = activity_rows.filter(F.size("blocking_pids") > 0).select(
+def lock_contention(activity: DataFrame) -> DataFrame:
+    """Up to 5 blocked-by pairs per snapshot (smallest blocked, then blocking pid), all critical.
+
+    Pairs are grouped by (K, blocked, blocking), which also removes repeated
+    rows, so no whole-row de-duplication is needed.
+    """
+    blocked = activity.filter(F.size("blocking_pids") > 0).select(
         *K,
         F.col("pid").alias("blocked_pid"),
-        F.col("query").alias("blocked_query"),
+        left(F.col("query"), 120).alias("blocked_query"),
         F.explode(F.array_distinct("blocking_pids")).alias("blocking_pid"),
     )
-    present = activity_rows.select(*K, F.col("pid").alias("blocking_pid")).distinct()
+    present = activity.select(*K, F.col("pid").alias("blocking_pid")).distinct()
     pairs = (
         blocked.join(present, [*K, "blocking_pid"], "left_semi")
         .groupBy(*K, "blocked_pid", "blocking_pid")
@@ -348,13 +363,16 @@ def lock_contention(activity_rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- D8 SQL Server blocking
 
 
-def mssql_blocking(session_rows: DataFrame) -> DataFrame:
+def mssql_blocking(sessions: DataFrame) -> DataFrame:
     """Up to 5 blocked requests with SQL text per SQL Server snapshot, all critical."""
-    c = session_rows.filter(
-        F.col("sql_handle").isNotNull()
-        & F.col("blocking_session_id").isNotNull()
-        & (F.col("blocking_session_id") != 0)
-        & F.col("sql_text").isNotNull()
+    c = distinct_rows(
+        sessions.filter(
+            F.col("sql_handle").isNotNull()
+            & F.col("blocking_session_id").isNotNull()
+            & (F.col("blocking_session_id") != 0)
+            & F.col("sql_text").isNotNull()
+        ),
+        keep=["session_id", "blocking_session_id", "sql_handle", left(F.col("sql_text"), 200).alias("sql_text")],
     )
     c = top_per_snapshot(
         c,
@@ -383,9 +401,12 @@ def mssql_blocking(session_rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- D9 SQL Server slow statements
 
 
-def mssql_slow_query(stat_rows: DataFrame) -> DataFrame:
+def mssql_slow_query(query_stats: DataFrame) -> DataFrame:
     """Of the 5 statements with most total elapsed time, those averaging over 200 ms; over 1000 ms is high."""
-    c = stat_rows.filter(F.col("sql_text").isNotNull())
+    c = distinct_rows(
+        query_stats.filter(F.col("sql_text").isNotNull()),
+        keep=["sql_handle", "execution_count", "total_elapsed_time", "sql_text"],
+    )
     c = top_per_snapshot(
         c,
         [
@@ -435,37 +456,37 @@ def detect_low_cache_hit(snapshots: DataFrame) -> DataFrame:
 
 
 def detect_idle_in_transaction(activity: DataFrame) -> DataFrame:
-    return idle_in_transaction(distinct_rows(activity)).select(*DETECTOR_OUTPUT, "idle_count")
+    return idle_in_transaction(activity).select(*DETECTOR_OUTPUT, "idle_count")
 
 
 def detect_table_bloat(table_stats: DataFrame) -> DataFrame:
-    return table_bloat_findings(distinct_rows(table_stats)).select(*DETECTOR_OUTPUT, "bloat_pct", "n_dead_tup")
+    return table_bloat_findings(table_stats).select(*DETECTOR_OUTPUT, "bloat_pct", "n_dead_tup")
 
 
 def detect_missing_index(table_stats: DataFrame) -> DataFrame:
-    return missing_index(distinct_rows(table_stats)).select(*DETECTOR_OUTPUT, "seq_scan", "idx_scan", "n_live_tup")
+    return missing_index(table_stats).select(*DETECTOR_OUTPUT, "seq_scan", "idx_scan", "n_live_tup")
 
 
 def detect_slow_query(statements: DataFrame) -> DataFrame:
-    return slow_query(distinct_rows(statements)).select(*DETECTOR_OUTPUT, "queryid", "query_160", "calls", "mean_ms")
+    return slow_query(statements).select(*DETECTOR_OUTPUT, "queryid", "query_160", "calls", "mean_ms")
 
 
 def detect_long_transaction(activity: DataFrame) -> DataFrame:
-    return long_transaction(distinct_rows(activity)).select(*DETECTOR_OUTPUT, "pid", "xact_secs")
+    return long_transaction(activity).select(*DETECTOR_OUTPUT, "pid", "xact_secs")
 
 
 def detect_lock_contention(activity: DataFrame) -> DataFrame:
-    return lock_contention(distinct_rows(activity)).select(*DETECTOR_OUTPUT, "blocked_pid", "blocking_pid")
+    return lock_contention(activity).select(*DETECTOR_OUTPUT, "blocked_pid", "blocking_pid")
 
 
 def detect_mssql_blocking(sessions: DataFrame) -> DataFrame:
-    return mssql_blocking(distinct_rows(sessions)).select(
+    return mssql_blocking(sessions).select(
         *DETECTOR_OUTPUT, "session_id", "blocking_session_id", "query_200"
     )
 
 
 def detect_mssql_slow_query(query_stats: DataFrame) -> DataFrame:
-    return mssql_slow_query(distinct_rows(query_stats)).select(
+    return mssql_slow_query(query_stats).select(
         *DETECTOR_OUTPUT, "sql_handle", "calls", "mean_ms", "query_160"
     )
 
@@ -483,21 +504,19 @@ def raw_findings(
 ) -> DataFrame:
     """Every detector's findings over every snapshot, in the common finding columns.
 
-    Each statistics table is de-duplicated and clustered by K once; detectors
-    reading the same table share that exchange.
+    Each detector filters its rows before the shuffle and carries only the
+    columns it reads; the per-snapshot limits are window ranks over K.
     """
-    act = distinct_rows(activity)
-    tables = distinct_rows(table_stats)
     parts = [
         low_cache_hit(snapshots),
-        idle_in_transaction(act),
-        table_bloat_findings(tables),
-        missing_index(tables),
-        slow_query(distinct_rows(statements)),
-        long_transaction(act),
-        lock_contention(act),
-        mssql_blocking(distinct_rows(ms_sessions)),
-        mssql_slow_query(distinct_rows(ms_query_stats)),
+        idle_in_transaction(activity),
+        table_bloat_findings(table_stats),
+        missing_index(table_stats),
+        slow_query(statements),
+        long_transaction(activity),
+        lock_contention(activity),
+        mssql_blocking(ms_sessions),
+        mssql_slow_query(ms_query_stats),
     ]
     out = parts[0].select(*FINDING_COLUMNS)
     for p in parts[1:]:

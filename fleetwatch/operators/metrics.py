@@ -45,12 +45,13 @@ def _read(source: str):
 
 def _pg_metrics(connections, snapshots, activity, statements, scale: int) -> DataFrame:
     scans = _engine_snapshots(connections, snapshots, "postgresql")
-    sess = distinct_rows(activity).groupBy(*K).agg(
+    states = activity.filter(F.col("state").isin("active", "idle", "idle in transaction"))
+    sess = distinct_rows(states, keep=["state"]).groupBy(*K).agg(
         F.count_if(F.col("state") == "active").alias("n_active"),
         F.count_if(F.col("state") == "idle").alias("n_idle"),
         F.count_if(F.col("state") == "idle in transaction").alias("n_idle_tx"),
     )
-    stm = distinct_rows(statements).groupBy(*K).agg(
+    stm = distinct_rows(statements, keep=["mean_exec_time"]).groupBy(*K).agg(
         F.avg(F.col("mean_exec_time").cast("decimal(38,10)")).alias("avg_mean"),
         F.count_if(F.col("mean_exec_time") > 1000).alias("n_slow"),
     )
@@ -93,7 +94,8 @@ def scan_metrics_mssql(connections: DataFrame, snapshots: DataFrame, sessions: D
     becomes null without affecting the session counts.
     """
     scans = _engine_snapshots(connections, snapshots, "mssql")
-    sess = distinct_rows(sessions).groupBy(*K).agg(
+    users = sessions.filter((F.col("is_user_process") == 1) & F.col("status").isin("running", "sleeping"))
+    sess = distinct_rows(users, keep=["is_user_process", "status"]).groupBy(*K).agg(
         F.count_if((F.col("is_user_process") == 1) & (F.col("status") == "running")).alias("n_running"),
         F.count_if((F.col("is_user_process") == 1) & (F.col("status") == "sleeping")).alias("n_sleeping"),
     )

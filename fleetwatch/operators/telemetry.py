@@ -20,9 +20,30 @@ from fleetwatch.functions.text import age_text, left
 K = ["connection_id", "snapshot_ts"]
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One copy of every identical row, clustered by K for the steps that follow."""
-    return df.repartition(*K).dropDuplicates()
+def row_fingerprint(df: DataFrame) -> Column:
+    """A 96-bit hash of the whole row, computed before any shuffle.
+
+    Spark's hashes skip nulls, so the row's null pattern is hashed too: rows
+    that differ only in where a null sits get different fingerprints.
+    """
+    cols = [F.col(c) for c in df.columns]
+    nulls = F.array(*[c.isNull() for c in cols])
+    return F.struct(F.xxhash64(*cols, nulls).alias("x"), F.hash(*cols, nulls).alias("m"))
+
+
+def distinct_rows(df: DataFrame, keep: list | None = None) -> DataFrame:
+    """One copy of every identical row, clustered by K for the steps that follow.
+
+    With ``keep``, only K and those columns (names or expressions) travel
+    through the shuffle: the whole row is reduced to a fingerprint on the map
+    side and copies are dropped by (K, fingerprint).  Wide rows (statement
+    texts of many kilobytes, index lists) then cost only what the caller
+    reads.  Without ``keep`` all columns are kept.
+    """
+    if keep is None:
+        return df.repartition(*K).dropDuplicates()
+    slim = df.select(*K, *keep, row_fingerprint(df).alias("_row"))
+    return slim.repartition(*K).dropDuplicates([*K, "_row"]).drop("_row")
 
 
 def top_per_snapshot(df: DataFrame, order: list[Column], n: int | None, rank_col: str = "rank") -> DataFrame:
@@ -44,7 +65,11 @@ def bloat_pct(dead: Column, live: Column) -> Column:
 
 def active_sessions(activity: DataFrame) -> DataFrame:
     """Non-idle sessions (state not null and not 'idle'), oldest query first per snapshot."""
-    rows = distinct_rows(activity.filter(F.col("state").isNotNull() & (F.col("state") != "idle")))
+    rows = distinct_rows(
+        activity.filter(F.col("state").isNotNull() & (F.col("state") != "idle")),
+        keep=["pid", "usename", "application_name", "state", "wait_event_type", "wait_event", "query_start",
+              "state_change", "query"],
+    )
     ranked = top_per_snapshot(
         rows,
         [
@@ -69,8 +94,6 @@ def active_sessions(activity: DataFrame) -> DataFrame:
         "state_change",
         left(F.col("query"), 200).alias("query_200"),
         "query",
-        "xact_start",
-        "blocking_pids",
     )
 
 
@@ -119,7 +142,7 @@ def blocking_pairs(activity: DataFrame) -> DataFrame:
     matched to the session rows of that pid in the same snapshot; pids absent
     from the snapshot give no pair.  An equi-join on (K, pid).
     """
-    rows = activity.dropDuplicates()
+    rows = distinct_rows(activity, keep=["pid", "usename", left(F.col("query"), 200).alias("query"), "blocking_pids"])
     blocked = rows.filter(F.size("blocking_pids") > 0).select(
         *K,
         F.col("pid").alias("blocked_pid"),
@@ -190,7 +213,10 @@ def top_statements(statements: DataFrame, n: int = 10) -> DataFrame:
 
 def table_bloat(table_stats: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` most bloated tables per snapshot with bloat percentage and band."""
-    rows = distinct_rows(table_stats).withColumn("bloat_pct", bloat_pct(F.col("n_dead_tup"), F.col("n_live_tup")))
+    rows = distinct_rows(
+        table_stats,
+        keep=["schemaname", "relname", "n_dead_tup", "n_live_tup", "seq_scan", "idx_scan", "last_vacuum", "last_autovacuum"],
+    ).withColumn("bloat_pct", bloat_pct(F.col("n_dead_tup"), F.col("n_live_tup")))
     ranked = top_per_snapshot(
         rows,
         [
@@ -241,7 +267,7 @@ def bloat_summary(table_stats: DataFrame, n: int = 50) -> DataFrame:
 
 def most_scanned_tables(table_stats: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` tables with most sequential scans per snapshot."""
-    rows = distinct_rows(table_stats)
+    rows = distinct_rows(table_stats, keep=["schemaname", "relname", "seq_scan", "idx_scan", "n_live_tup", "n_dead_tup"])
     ranked = top_per_snapshot(
         rows,
         [
@@ -269,7 +295,8 @@ def most_scanned_tables(table_stats: DataFrame, n: int = 20) -> DataFrame:
 
 def least_used_indexes(table_stats: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` least-scanned indexes per snapshot (each list element is one index)."""
-    rows = distinct_rows(table_stats).select(*K, "schemaname", "relname", F.explode("indexes").alias("ix"))
+    rows = distinct_rows(table_stats.filter(F.size("indexes") > 0), keep=["schemaname", "relname", "indexes"])
+    rows = rows.select(*K, "schemaname", "relname", F.explode("indexes").alias("ix"))
     rows = rows.select(
         *K,
         "schemaname",

@@ -23,6 +23,11 @@ from pyspark.sql import functions as F
 from fleetwatch.schemas import AUDIT_LOG, BACKUP_HISTORY
 
 
+def _utcnow() -> dt.datetime:
+    """The current UTC time as a naive timestamp (the session zone is UTC)."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def snapshot_folder(name: str, as_of: dt.datetime) -> str:
     """``name_<ISO time>`` with every ':' and '.' replaced by '-' (e.g. x_2026-03-15T00-00-00-000Z)."""
     t = as_of.astimezone(dt.timezone.utc) if as_of.tzinfo else as_of
@@ -68,9 +73,9 @@ def snapshot_tables(
             df.write.mode("errorifexists").parquet(path)
             written = spark.read.parquet(path).count()
             size_mb = round(_files_size(spark, path) / (1024 * 1024), 2)
-            row = (bid, connection_id, table_name, path, "success", written, size_mb, None, started, dt.datetime.utcnow())
+            row = (bid, connection_id, table_name, path, "success", written, size_mb, None, started, _utcnow())
         except Exception as e:  # the history records the failure; nothing else is changed
-            row = (bid, connection_id, table_name, path, "failed", None, None, str(e)[:2000], started, dt.datetime.utcnow())
+            row = (bid, connection_id, table_name, path, "failed", None, None, str(e)[:2000], started, _utcnow())
         _history_row(spark, [row]).write.mode("append").parquet(history)
         finals.append(row)
     out = _history_row(spark, finals)
@@ -138,11 +143,11 @@ def restore_snapshot(
         rows = spark.read.parquet(h["backup_path"])
     except Exception as e:
         raise RestoreRefused(f"backup {backup_id} has no readable files: {e}") from e
-    version = dt.datetime.utcnow().strftime("%Y%m%d%H%M%S%f")
+    version = _utcnow().strftime("%Y%m%d%H%M%S%f")
     dest = f"{target_root.rstrip('/')}/{h['table_name']}/v={version}"
     rows.write.mode("errorifexists").parquet(dest)
     audit = spark.createDataFrame(
-        [(str(uuid.uuid4()), "backup_history", "UPDATE", backup_id, None, f'{{"restored_to": "{dest}"}}', actor, dt.datetime.utcnow())],
+        [(str(uuid.uuid4()), "backup_history", "UPDATE", backup_id, None, f'{{"restored_to": "{dest}"}}', actor, _utcnow())],
         AUDIT_LOG,
     )
     audit.write.mode("append").parquet(f"{target_root.rstrip('/')}/_audit_log")
