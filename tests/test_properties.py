@@ -199,3 +199,60 @@ def test_backfill_old_files(spark, tiny):
     _, x = spark_rows(once)
     _, y = spark_rows(ledger.backfill_issue_columns(once))
     assert x == y
+
+
+def _brute_force_ledger(scans, findings, open_issues, sources):
+    """Apply scans one at a time, per connection in time order, to a dict of open issues."""
+    by_scan = defaultdict(list)
+    for f in findings:
+        by_scan[(f["connection_id"], f["snapshot_ts"])].append(f)
+    open_now = {}
+    for i in open_issues:
+        open_now[(i["connection_id"], i["fingerprint"])] = {
+            "first": i["detected_at"], "last": i["detected_at"], "severity": i["severity"], "title": i["title"],
+            "issue_type": i["issue_type"], "touched": False,
+        }
+    engine = {s["connection_id"]: s["engine"] for s in scans}
+    out = []
+    for s in sorted(scans, key=lambda r: (r["connection_id"], r["snapshot_ts"])):
+        cid, ts, read = s["connection_id"], s["snapshot_ts"], set(s["sources_read"] or [])
+        seen = {}
+        for f in sorted(by_scan[(cid, ts)], key=lambda r: r["finding_no"]):
+            seen[f["fingerprint"]] = f
+        for fp, f in seen.items():
+            if sources.get((engine[cid], f["issue_type"])) not in read:
+                continue
+            cur = open_now.get((cid, fp))
+            if cur is None:
+                cur = open_now[(cid, fp)] = {"first": ts, "issue_type": f["issue_type"]}
+            cur.update(last=ts, severity=f["severity"], title=f["title"], issue_type=f["issue_type"], touched=True)
+        for (c, fp), cur in list(open_now.items()):
+            if c != cid or fp in seen or sources.get((engine.get(c), cur["issue_type"])) not in read:
+                continue
+            out.append((c, fp, cur["severity"], cur["title"], cur["first"], cur["last"], True, ts))
+            del open_now[(c, fp)]
+    for (c, fp), cur in open_now.items():
+        if cur["touched"]:
+            out.append((c, fp, cur["severity"], cur["title"], cur["first"], cur["last"], False, None))
+    return sorted(out, key=str)
+
+
+def test_reconcile_matches_sequential_application(spark, sf):
+    t = Tables(spark, sf)
+    scans, f = jobs._scans_and_findings(t)
+    issues = t.detected_issues
+    got = ledger.reconcile(scans, f, issues).collect()
+    got = sorted(
+        ((r["connection_id"], r["fingerprint"], r["severity"], r["title"], r["first_detected_at"], r["detected_at"],
+          r["is_resolved"], r["resolved_at"]) for r in got),
+        key=str,
+    )
+    scan_rows = scans.select("connection_id", "snapshot_ts", "engine", "sources_read").collect()
+    finding_rows = f.select("connection_id", "snapshot_ts", "fingerprint", "issue_type", "severity", "title", "finding_no").collect()
+    registered = {r["connection_id"] for r in scan_rows}
+    open_rows = [
+        r for r in issues.filter(~F.col("is_resolved") & (F.col("source") == "scan") & F.col("fingerprint").isNotNull()).collect()
+        if r["connection_id"] in registered
+    ]
+    want = _brute_force_ledger(scan_rows, finding_rows, open_rows, ledger.DETECTOR_SOURCES)
+    assert got == want
