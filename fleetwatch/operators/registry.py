@@ -12,10 +12,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 UNREADABLE_NOTE = "no source could be read"
 SECRET_COLUMNS = ("password_encrypted",)
-ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 # ---------------------------------------------------------------- status from probes
@@ -54,9 +54,25 @@ def connection_status(connections: DataFrame, snapshots: DataFrame) -> DataFrame
 # ---------------------------------------------------------------- audit
 
 
-def _image(cols: Sequence[str], prefix: str) -> Column:
-    s = F.struct(*[F.col(f"{prefix}.{c}").alias(c) for c in cols])
-    return F.to_json(s, {"ignoreNullFields": "false", "timestampFormat": ISO_UTC})
+def iso_utc(ts: Column) -> Column:
+    """ISO-8601 UTC text of a timestamp: seconds, a fraction only when non-zero (trailing zeros
+    dropped), and the '+00:00' offset, as a JSON row image shows it."""
+    frac = F.regexp_replace(F.date_format(ts, "SSSSSS"), "0+$", "")
+    return F.concat(
+        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"),
+        F.when(F.length(frac) > 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")),
+        F.lit("+00:00"),
+    )
+
+
+def _image(df: DataFrame, cols: Sequence[str], prefix: str) -> Column:
+    fields = []
+    for c in cols:
+        v = F.col(f"{prefix}.{c}")
+        if isinstance(df.schema[c].dataType, TimestampType):
+            v = iso_utc(v)
+        fields.append(v.alias(c))
+    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
 def audit_changes(before: DataFrame, after: DataFrame, table_name: str, actor: str | None, key: str = "id") -> DataFrame:
@@ -77,8 +93,8 @@ def audit_changes(before: DataFrame, after: DataFrame, table_name: str, actor: s
         F.lit(table_name).alias("table_name"),
         op.alias("operation"),
         F.coalesce(F.col(f"o.{key}"), F.col(f"n.{key}")).alias("record_id"),
-        F.when(has_o, _image(cols, "o")).alias("old_data"),
-        F.when(has_n, _image(cols, "n")).alias("new_data"),
+        F.when(has_o, _image(before, cols, "o")).alias("old_data"),
+        F.when(has_n, _image(before, cols, "n")).alias("new_data"),
         F.lit(actor).cast("string").alias("changed_by"),
     )
 

@@ -369,3 +369,13 @@ def test_row_policies(spark, preds, expected):
         {"id": "b", "connection_id": None, "severity": None},
     ])
     assert {r["id"] for r in governance.apply_row_policies(issues, preds).collect()} == expected
+
+
+def test_login_client_key(spark):
+    from fleetwatch.streaming import events
+
+    # made-up forwarded-for headers
+    values = [(1, " 10.0.0.1 , 10.0.0.2"), (2, None), (3, ""), (4, ",10.0.0.3"), (5, "\t2001:db8::1\n"), (6, "   ")]
+    df = spark.createDataFrame(values, "i int, f string")
+    got = {r["i"]: r["k"] for r in df.select("i", events.client_key(F.col("f")).alias("k")).collect()}
+    assert got == {1: "10.0.0.1", 2: "local", 3: "local", 4: "local", 5: "2001:db8::1", 6: "local"}
