@@ -16,6 +16,7 @@ from fleetwatch.operators import detectors as det
 from fleetwatch.operators import explain, governance, ledger, metrics, performance, registry, reports, scoring, telemetry
 from fleetwatch.operators import warehouse
 from fleetwatch.plans.fleet_scan import ALERT_COLUMNS, run_fleet_scan
+from fleetwatch.plans.publish import publish
 from fleetwatch.session import work_dir
 from fleetwatch.sources import backup, ingest, validate
 from fleetwatch.sources.tables import Tables
@@ -391,12 +392,8 @@ def cascade_delete_connections(spark: SparkSession, root: str) -> DataFrame:
     conns = t.db_connections
     ids = conns.filter(F.col("status") == "error").select("id")
     nxt, counts = registry.cascade_delete(conns, t.detected_issues, t.remediation_actions, t.plan_captures, ids)
-    out = work_dir(spark, "cascade")
-    counts.write.parquet(f"{out}/_counts")
-    for name, df in nxt.items():
-        df.write.parquet(f"{out}/{name}")
-    spark.createDataFrame([(out,)], "version string").write.parquet(f"{out}/_PUBLISHED")
-    return spark.read.parquet(f"{out}/_counts")
+    version = publish(spark, work_dir(spark, "cascade"), {**nxt, "_counts": counts})
+    return spark.read.parquet(f"{version}/_counts")
 
 
 DEFAULT_ROW_POLICIES = ["severity = 'critical'", "source = 'manual' AND NOT is_resolved"]
@@ -417,6 +414,19 @@ def encrypt_connection_secrets(spark: SparkSession, root: str, secret: str) -> D
     return c.select("id", cipher.encrypt(F.col("username"), secret).alias("username_encrypted"))
 
 
+def validate_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Remediation rules failing the registration rules, with all their reasons."""
+    checked = validate.rule_checks(Tables(spark, root).remediation_rules)
+    return checked.filter(F.size("reasons") > 0).select("id", "reasons")
+
+
+def validate_plan_captures(spark: SparkSession, root: str) -> DataFrame:
+    """Plan captures failing the capture rules (formats, plan type, document, foreign keys), with reasons."""
+    t = Tables(spark, root)
+    checked = validate.capture_checks(t.plan_captures, t.db_connections, t.detected_issues)
+    return checked.filter(F.size("reasons") > 0).select("capture_id", "reasons")
+
+
 def validate_connections(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean registry and the quarantine; the failing rows with their reasons."""
     clean, bad = validate.validate_connections(Tables(spark, root).db_connections)

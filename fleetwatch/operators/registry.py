@@ -241,3 +241,51 @@ def patch_rows(table: DataFrame, patches: DataFrame, key: str = "id", ts: str =
     return j.select(
         *[F.coalesce(F.col(f"_p_{c}"), F.col(c)).alias(c) if c in cols else F.col(c) for c in table.columns]
     )
+
+
+def delete_issues(
+    issues: DataFrame, actions: DataFrame, plans: DataFrame, ids: DataFrame
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete issues (``ids``: column ``id``): their actions go with them, plan captures keep a null issue_id."""
+    gone = ids.select(F.col("id").alias("issue_id")).distinct()
+    flagged = plans.join(gone.withColumn("_gone", F.lit(True)), "issue_id", "left")
+    nxt = {
+        "detected_issues": issues.join(gone.withColumnRenamed("issue_id", "id"), "id", "left_anti"),
+        "remediation_actions": actions.join(gone, "issue_id", "left_anti"),
+        "plan_captures": flagged.withColumn(
+            "issue_id", F.when(F.col("_gone"), F.lit(None).cast("string")).otherwise(F.col("issue_id"))
+        ).select(*plans.columns),
+    }
+    counts = (
+        issues.join(gone.withColumnRenamed("issue_id", "id"), "id", "left_semi")
+        .agg(F.lit("detected_issues").alias("table_name"), F.count(F.lit(1)).alias("rows_deleted"), F.lit(0).cast("long").alias("rows_nulled"))
+        .unionByName(actions.join(gone, "issue_id", "left_semi").agg(
+            F.lit("remediation_actions").alias("table_name"), F.count(F.lit(1)).alias("rows_deleted"), F.lit(0).cast("long").alias("rows_nulled")))
+        .unionByName(flagged.agg(
+            F.lit("plan_captures").alias("table_name"), F.lit(0).cast("long").alias("rows_deleted"),
+            F.count_if(F.col("_gone").isNotNull()).alias("rows_nulled")))
+    )
+    return nxt, counts
+
+
+def delete_rules(rules: DataFrame, actions: DataFrame, ids: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete rules (``ids``: column ``id``); the actions they logged stay, with a null rule_id."""
+    gone = ids.select(F.col("id").alias("rule_id")).distinct()
+    flagged = actions.join(gone.withColumn("_gone", F.lit(True)), "rule_id", "left")
+    nxt = {
+        "remediation_rules": rules.join(gone.withColumnRenamed("rule_id", "id"), "id", "left_anti"),
+        "remediation_actions": flagged.withColumn(
+            "rule_id", F.when(F.col("_gone"), F.lit(None).cast("string")).otherwise(F.col("rule_id"))
+        ).select(*actions.columns),
+    }
+    counts = rules.join(gone.withColumnRenamed("rule_id", "id"), "id", "left_semi").agg(
+        F.lit("remediation_rules").alias("table_name"), F.count(F.lit(1)).alias("rows_deleted"), F.lit(0).cast("long").alias("rows_nulled")
+    ).unionByName(flagged.agg(
+        F.lit("remediation_actions").alias("table_name"), F.lit(0).cast("long").alias("rows_deleted"),
+        F.count_if(F.col("_gone").isNotNull()).alias("rows_nulled")))
+    return nxt, counts
+
+
+def delete_backups(history: DataFrame, ids: DataFrame) -> DataFrame:
+    """Backup history without the given backup ids (``ids``: column ``id``)."""
+    return history.join(ids.select("id").distinct(), "id", "left_anti")

@@ -62,3 +62,53 @@ r AS (SELECT id, list_sort(list_distinct(list_filter([
       FROM c)
 SELECT id, reasons FROM r WHERE len(reasons) > 0
 """
+
+
+# Issue types a remediation rule may target, and its modes.
+RULE_ISSUE_TYPES = (
+    "slow_query", "missing_index", "deadlock", "table_bloat", "idle_connections", "lock_contention",
+    "long_transaction", "unused_index",
+)
+RULE_MODES = ("auto", "suggest", "off")
+PLAN_TYPES = ("before_fix", "after_fix")
+
+
+def _duplicate(key: str):
+    return F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
+
+
+def rule_checks(rules: DataFrame) -> DataFrame:
+    """Rules with ``reasons``: required fields, name length 1-255, known issue type and mode,
+    non-empty condition and description, UUID id, unique id."""
+    required = ("id", "name", "issue_type", "trigger_condition", "action_description", "mode", "is_active", "created_at")
+    checks = [F.when(F.col(c).isNull(), F.lit(f"required:{c}")) for c in required] + [
+        F.when(F.col("name").isNotNull() & ~F.length("name").between(1, 255), F.lit("name_length")),
+        F.when(F.col("issue_type").isNotNull() & ~F.col("issue_type").isin(*RULE_ISSUE_TYPES), F.lit("issue_type")),
+        F.when(F.col("mode").isNotNull() & ~F.col("mode").isin(*RULE_MODES), F.lit("mode")),
+        F.when(F.length("trigger_condition") == 0, F.lit("trigger_condition_empty")),
+        F.when(F.length("action_description") == 0, F.lit("action_description_empty")),
+        F.when(F.col("id").isNotNull() & ~F.col("id").rlike(UUID_RE), F.lit("id_format")),
+        F.when(F.col("id").isNotNull() & _duplicate("id"), F.lit("duplicate_id")),
+    ]
+    return rules.withColumn("reasons", F.array_sort(F.array_distinct(F.array_compact(F.array(*checks)))))
+
+
+def capture_checks(captures: DataFrame, connections: DataFrame, issues: DataFrame) -> DataFrame:
+    """Plan captures with ``reasons``: required fields, UUID ids, known plan type, parsable document,
+    and foreign keys to a registered connection and an existing issue (semi-joins, no driver lookups)."""
+    conn = connections.select(F.col("id").alias("connection_id")).distinct().withColumn("_conn", F.lit(True))
+    iss = issues.select(F.col("id").alias("issue_id")).distinct().withColumn("_iss", F.lit(True))
+    c = captures.join(conn, "connection_id", "left").join(iss, "issue_id", "left")
+    required = ("capture_id", "connection_id", "query_text", "plan_json", "captured_at")
+    checks = [F.when(F.col(x).isNull(), F.lit(f"required:{x}")) for x in required] + [
+        F.when(F.length("query_text") == 0, F.lit("query_text_empty")),
+        F.when(F.col("connection_id").isNotNull() & ~F.col("connection_id").rlike(UUID_RE), F.lit("connection_id_format")),
+        F.when(F.col("issue_id").isNotNull() & ~F.col("issue_id").rlike(UUID_RE), F.lit("issue_id_format")),
+        F.when(F.col("plan_type").isNotNull() & ~F.col("plan_type").isin(*PLAN_TYPES), F.lit("plan_type")),
+        F.when(F.col("plan_json").isNotNull() & F.call_function("try_parse_json", F.col("plan_json")).isNull(), F.lit("plan_json")),
+        F.when(F.col("connection_id").isNotNull() & F.col("_conn").isNull(), F.lit("unknown_connection")),
+        F.when(F.col("issue_id").isNotNull() & F.col("_iss").isNull(), F.lit("unknown_issue")),
+        F.when(F.col("capture_id").isNotNull() & _duplicate("capture_id"), F.lit("duplicate_id")),
+    ]
+    out = c.withColumn("reasons", F.array_sort(F.array_distinct(F.array_compact(F.array(*checks)))))
+    return out.select(*captures.columns, "reasons")

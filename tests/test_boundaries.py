@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatch.functions import cipher
-from fleetwatch.operators import detectors, explain, governance, ledger, metrics, reports, scoring, telemetry
+from fleetwatch.operators import detectors, explain, governance, ledger, metrics, registry, reports, scoring, telemetry
 from fleetwatch.schemas import TABLES
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -379,3 +379,54 @@ def test_login_client_key(spark):
     df = spark.createDataFrame(values, "i int, f string")
     got = {r["i"]: r["k"] for r in df.select("i", events.client_key(F.col("f")).alias("k")).collect()}
     assert got == {1: "10.0.0.1", 2: "local", 3: "local", 4: "local", 5: "2001:db8::1", 6: "local"}
+
+
+def test_rule_and_capture_checks(spark):
+    from fleetwatch.sources import validate
+
+    good = "11111111-2222-3333-4444-555555555555"
+    rules = table(spark, "remediation_rules", [
+        {"id": good, "name": "ok", "issue_type": "table_bloat", "trigger_condition": "{}", "action_description": "d",
+         "mode": "auto", "is_active": True, "created_at": T0},
+        {"id": "not-a-uuid", "name": "", "issue_type": "low_cache_hit", "trigger_condition": "", "action_description": "d",
+         "mode": "AUTO", "is_active": True, "created_at": T0},
+    ])
+    got = {r["id"]: r["reasons"] for r in validate.rule_checks(rules).collect()}
+    assert got[good] == []
+    assert got["not-a-uuid"] == ["id_format", "issue_type", "mode", "name_length", "trigger_condition_empty"]
+    conns = table(spark, "db_connections", [{"id": good}])
+    issues = table(spark, "detected_issues", [{"id": good}])
+    caps = table(spark, "plan_captures", [
+        {"capture_id": "a", "connection_id": good, "query_text": "q", "plan_json": "[]", "issue_id": good, "captured_at": T0},
+        {"capture_id": "b", "connection_id": "99999999-2222-3333-4444-555555555555", "query_text": "q",
+         "plan_json": "[{", "plan_type": "later", "captured_at": T0},
+    ])
+    got = {r["capture_id"]: r["reasons"] for r in validate.capture_checks(caps, conns, issues).collect()}
+    assert got == {"a": [], "b": ["plan_json", "plan_type", "unknown_connection"]}
+
+
+def test_issue_and_rule_deletes(spark):
+    issues = table(spark, "detected_issues", [{"id": "i1"}, {"id": "i2"}])
+    actions = table(spark, "remediation_actions", [{"id": "a1", "issue_id": "i1", "rule_id": "r1"},
+                                                  {"id": "a2", "issue_id": "i2", "rule_id": "r2"}])
+    plans = table(spark, "plan_captures", [{"capture_id": "p1", "issue_id": "i1"}, {"capture_id": "p2", "issue_id": "i2"}])
+    ids = spark.createDataFrame([("i1",)], "id string")
+    nxt, counts = registry.delete_issues(issues, actions, plans, ids)
+    assert [r["id"] for r in nxt["detected_issues"].collect()] == ["i2"]
+    assert [r["id"] for r in nxt["remediation_actions"].collect()] == ["a2"]
+    assert {r["capture_id"]: r["issue_id"] for r in nxt["plan_captures"].collect()} == {"p1": None, "p2": "i2"}
+    assert {r["table_name"]: (r["rows_deleted"], r["rows_nulled"]) for r in counts.collect()} == {
+        "detected_issues": (1, 0), "remediation_actions": (1, 0), "plan_captures": (0, 1)}
+    rules = table(spark, "remediation_rules", [{"id": "r1"}, {"id": "r2"}])
+    nxt, _ = registry.delete_rules(rules, actions, spark.createDataFrame([("r1",)], "id string"))
+    assert {r["id"]: r["rule_id"] for r in nxt["remediation_actions"].collect()} == {"a1": None, "a2": "r2"}
+
+
+def test_apply_fixes_logs_and_resolves(spark):
+    issues = table(spark, "detected_issues", [{"id": "i1", "is_resolved": False}, {"id": "i2", "is_resolved": False}])
+    req = spark.createDataFrame([("i1", "reindex", "REINDEX TABLE t;", "u1", T0)],
+                                "issue_id string, action_type string, sql string, user_id string, ts timestamp")
+    nxt, acts = ledger.apply_fixes(issues, req)
+    got = {r["id"]: (r["is_resolved"], r["resolution_notes"], r["resolved_by"]) for r in nxt.collect()}
+    assert got == {"i1": (True, "Auto-fixed: reindex", "u1"), "i2": (False, None, None)}
+    assert [(r["status"], r["sql_applied"]) for r in acts.collect()] == [("applied", "REINDEX TABLE t;")]
