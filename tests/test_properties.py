@@ -256,3 +256,18 @@ def test_reconcile_matches_sequential_application(spark, sf):
     ]
     want = _brute_force_ledger(scan_rows, finding_rows, open_rows, ledger.DETECTOR_SOURCES)
     assert got == want
+
+
+def test_login_bursts_exact_when_arrival_is_shuffled(spark, sf):
+    """Slices of the request log arrive newest first and interleaved, not in time order."""
+    reqs = Tables(spark, sf).api_requests
+    # four slices by a hash of the request id: every slice spans the whole time range
+    parts = [reqs.filter(F.abs(F.xxhash64("request_id")) % 4 == i) for i in (3, 1, 0, 2)]
+    att = events.login_attempts(reqs).collect()
+    want = _brute_force_bursts([(r["request_id"], r["client_key"], r["ts"]) for r in att])
+    # the horizon covers the whole log, which spans about two weeks
+    got = {
+        r["request_id"]: (r["client_key"], r["attempt_no"])
+        for r in jobs.login_bursts(spark, sf, parts, retain_secs=60 * 86400).collect()
+    }
+    assert got == want
