@@ -168,9 +168,19 @@ def fleet_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_issue_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every scan to the ledger; publish the changes and the next ledger version together.
+
+    Returns the issues opened, refreshed or resolved.
+    """
     t = Tables(spark, root)
     scans, f = _scans_and_findings(t)
-    return ledger.reconcile(scans, f, t.detected_issues).select(*ledger.LEDGER_OUTPUT)
+    issues = t.detected_issues
+    base = work_dir(spark, "ledger")
+    staged = f"{base}/_staged_changes"
+    ledger.reconcile(scans, f, issues).write.parquet(staged)
+    changes = spark.read.parquet(staged)
+    version = publish(spark, base, {"ledger_changes": changes, "detected_issues": ledger.next_ledger(issues, changes)})
+    return spark.read.parquet(f"{version}/ledger_changes").select(*ledger.LEDGER_OUTPUT)
 
 
 def match_auto_rules(spark: SparkSession, root: str) -> DataFrame:
