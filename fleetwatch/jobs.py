@@ -225,6 +225,15 @@ def issue_trend_24h(spark: SparkSession, root: str) -> DataFrame:
     return reports.issue_trend_24h(Tables(spark, root).detected_issues)
 
 
+def issue_age_report(spark: SparkSession, root: str) -> DataFrame:
+    """Open issues by age band at the ledger's latest detection."""
+    return reports.issue_age_report(Tables(spark, root).detected_issues)
+
+
+def fingerprint_recurrence(spark: SparkSession, root: str) -> DataFrame:
+    return reports.fingerprint_recurrence(Tables(spark, root).detected_issues)
+
+
 def stored_health_score(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.stored_health_score(t.db_connections, t.detected_issues)

@@ -405,3 +405,67 @@ SELECT connection_id, CAST(rn AS INTEGER) AS rank, action_id, action_type, sql_a
        issue_type
 FROM r WHERE rn <= 20
 """
+
+
+# ---------------------------------------------------------------- lingering and recurring issues
+
+AGE_BANDS = (("under_1h", 3_600), ("1h_to_24h", 86_400), ("1d_to_7d", 604_800))
+
+
+def issue_age_report(issues: DataFrame, as_of: Column | str | None = None) -> DataFrame:
+    """Open issues per connection and issue type by how long they have been open at ``as_of``.
+
+    Bands: under 1 hour, 1 to 24 hours, 1 to 7 days, over 7 days (age from
+    detected_at, in whole seconds); ``oldest_detected_at`` is the earliest open
+    detection.  ``as_of`` defaults to the ledger's latest detection.
+    """
+    t = _as_ts(as_of, issues)
+    age = F.unix_seconds(t) - F.unix_seconds(F.col("detected_at"))
+    bands = []
+    lower = None
+    for name, upper in AGE_BANDS:
+        cond = age < upper if lower is None else (age >= lower) & (age < upper)
+        bands.append(F.count_if(cond).alias(name))
+        lower = upper
+    bands.append(F.count_if(age >= lower).alias("over_7d"))
+    return _open(issues).groupBy("connection_id", "issue_type").agg(
+        F.count(F.lit(1)).alias("open_issues"), *bands, F.min("detected_at").alias("oldest_detected_at")
+    )
+
+
+def fingerprint_recurrence(issues: DataFrame) -> DataFrame:
+    """How often each scan issue came back: ledger rows per (connection, fingerprint).
+
+    Every run of sightings is one ledger row, so ``reopened`` = rows - 1.
+    ``open_now`` tells whether the latest run is still open.
+    """
+    scan = issues.filter((F.col("source") == "scan") & F.col("fingerprint").isNotNull())
+    return scan.groupBy("connection_id", "fingerprint").agg(
+        F.count(F.lit(1)).alias("occurrences"),
+        (F.count(F.lit(1)) - 1).alias("reopened"),
+        F.min("detected_at").alias("first_detected_at"),
+        F.max("detected_at").alias("last_detected_at"),
+        F.count_if(~F.col("is_resolved")).alias("open_now"),
+    )
+
+
+ISSUE_AGE_REPORT_SQL = """
+WITH a AS (SELECT *, epoch(date_trunc('second', (SELECT max(detected_at) FROM detected_issues)))
+                    - epoch(date_trunc('second', detected_at)) AS age
+           FROM detected_issues WHERE NOT is_resolved)
+SELECT connection_id, issue_type, count(*) AS open_issues,
+       count(*) FILTER (WHERE age < 3600) AS under_1h,
+       count(*) FILTER (WHERE age >= 3600 AND age < 86400) AS "1h_to_24h",
+       count(*) FILTER (WHERE age >= 86400 AND age < 604800) AS "1d_to_7d",
+       count(*) FILTER (WHERE age >= 604800) AS over_7d,
+       min(detected_at) AS oldest_detected_at
+FROM a GROUP BY connection_id, issue_type
+"""
+
+FINGERPRINT_RECURRENCE_SQL = """
+SELECT connection_id, fingerprint, count(*) AS occurrences, count(*) - 1 AS reopened,
+       min(detected_at) AS first_detected_at, max(detected_at) AS last_detected_at,
+       count(*) FILTER (WHERE NOT is_resolved) AS open_now
+FROM detected_issues WHERE source = 'scan' AND fingerprint IS NOT NULL
+GROUP BY connection_id, fingerprint
+"""

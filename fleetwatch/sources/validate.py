@@ -112,3 +112,27 @@ def capture_checks(captures: DataFrame, connections: DataFrame, issues: DataFram
     ]
     out = c.withColumn("reasons", F.array_sort(F.array_distinct(F.array_compact(F.array(*checks)))))
     return out.select(*captures.columns, "reasons")
+
+
+VALIDATE_RULES_SQL = r"""
+WITH c AS (SELECT *, count(*) OVER (PARTITION BY id) AS n FROM remediation_rules),
+r AS (SELECT id, list_sort(list_distinct(list_filter([
+        CASE WHEN id IS NULL THEN 'required:id' END,
+        CASE WHEN name IS NULL THEN 'required:name' END,
+        CASE WHEN issue_type IS NULL THEN 'required:issue_type' END,
+        CASE WHEN trigger_condition IS NULL THEN 'required:trigger_condition' END,
+        CASE WHEN action_description IS NULL THEN 'required:action_description' END,
+        CASE WHEN mode IS NULL THEN 'required:mode' END,
+        CASE WHEN is_active IS NULL THEN 'required:is_active' END,
+        CASE WHEN created_at IS NULL THEN 'required:created_at' END,
+        CASE WHEN length(name) NOT BETWEEN 1 AND 255 THEN 'name_length' END,
+        CASE WHEN issue_type NOT IN ('slow_query', 'missing_index', 'deadlock', 'table_bloat', 'idle_connections',
+                                     'lock_contention', 'long_transaction', 'unused_index') THEN 'issue_type' END,
+        CASE WHEN mode NOT IN ('auto', 'suggest', 'off') THEN 'mode' END,
+        CASE WHEN length(trigger_condition) = 0 THEN 'trigger_condition_empty' END,
+        CASE WHEN length(action_description) = 0 THEN 'action_description_empty' END,
+        CASE WHEN NOT regexp_full_match(id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}') THEN 'id_format' END,
+        CASE WHEN n > 1 THEN 'duplicate_id' END], lambda x: x IS NOT NULL))) AS reasons
+      FROM c)
+SELECT id, reasons FROM r WHERE len(reasons) > 0
+"""
