@@ -3,7 +3,9 @@
 ``ingest_snapshots`` reads the six landed snapshot tables with their declared
 schemas, sends invalid rows (missing key, or a negative counter) to a
 quarantine with the table name and reason, keeps one copy of each identical
-valid row, drops rows already stored by an earlier run, and appends the rest
+valid row, drops rows already stored by an earlier run (matched by key, date
+and a fingerprint of the whole row, reading only the stored dates being
+landed), and appends the rest
 to ``<out>/<table>`` partitioned by ``snapshot_date`` (the UTC date of
 ``snapshot_ts``).  The new rows are checkpointed before they are written so
 the counts reported and the rows written are the same rows.
@@ -14,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetwatch.operators.telemetry import row_fingerprint
 from fleetwatch.schemas import SNAPSHOT_TABLES, TABLES
 from fleetwatch.session import configure, work_dir
 from fleetwatch.sources.tables import read_table
@@ -43,7 +46,7 @@ def invalid_reason(table: str) -> Column:
 
 def _existing(spark: SparkSession, path: str, table: str) -> DataFrame | None:
     try:
-        return spark.read.schema(TABLES[table]).parquet(path)
+        return spark.read.parquet(path)
     except Exception:
         return None
 
@@ -59,11 +62,14 @@ def ingest_table(spark: SparkSession, landing: str, out: str, table: str) -> Dat
     cols = TABLES[table].names
     valid = raw.filter(F.col("_reason").isNull()).select(*cols, "snapshot_date")
     target = f"{out.rstrip('/')}/{table}"
-    new = valid.dropDuplicates()
+    keyed = valid.select("*", row_fingerprint(valid.select(*cols)).alias("_row"))
+    new = keyed.dropDuplicates(["connection_id", "snapshot_ts", "_row"])
     stored = _existing(spark, target, table)
     if stored is not None:
-        new = new.join(stored.select(*cols), [new[c].eqNullSafe(stored[c]) for c in cols], "left_anti")
-    new = new.checkpoint(eager=True)
+        # only the stored dates being landed are read (the join is on the partition column)
+        seen = stored.select("connection_id", "snapshot_ts", "snapshot_date", row_fingerprint(stored.select(*cols)).alias("_row"))
+        new = new.join(seen, ["snapshot_date", "connection_id", "snapshot_ts", "_row"], "left_anti")
+    new = new.drop("_row").checkpoint(eager=True)
     new.write.mode("append").partitionBy("snapshot_date").parquet(target)
     read = raw.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined")

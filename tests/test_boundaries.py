@@ -430,3 +430,19 @@ def test_apply_fixes_logs_and_resolves(spark):
     got = {r["id"]: (r["is_resolved"], r["resolution_notes"], r["resolved_by"]) for r in nxt.collect()}
     assert got == {"i1": (True, "Auto-fixed: reindex", "u1"), "i2": (False, None, None)}
     assert [(r["status"], r["sql_applied"]) for r in acts.collect()] == [("applied", "REINDEX TABLE t;")]
+
+
+def test_role_and_grant_inventories(spark):
+    # made-up role and grant rows as a collector would land them
+    roles = spark.createDataFrame(
+        [("app", True, False, False, False, None), ("pg_monitor", False, False, False, False, None),
+         ("pgx", True, False, False, False, None), ("admin", True, True, True, True, T0)],
+        "rolname string, rolcanlogin boolean, rolsuper boolean, rolcreatedb boolean, rolcreaterole boolean, rolvaliduntil timestamp",
+    )
+    assert [r["role_name"] for r in governance.role_inventory(roles).collect()] == ["admin", "app"]
+    grants = spark.createDataFrame(
+        [("app", "public", "orders", "SELECT", "NO"), ("app", "pg_catalog", "pg_class", "SELECT", "NO"),
+         ("bob", "information_schema", "tables", "SELECT", "NO")],
+        "grantee string, table_schema string, table_name string, privilege_type string, is_grantable string",
+    )
+    assert [(r["grantee"], r["table_name"]) for r in governance.grant_inventory(grants).collect()] == [("app", "orders")]
