@@ -12,6 +12,7 @@ on the cluster's classpath.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,36 +56,53 @@ def jdbc_url(db_type: str, host: str, port: int, db_name: str) -> str:
     return f"jdbc:sqlserver://{host.strip()}:{port};databaseName={db_name};encrypt=true;trustServerCertificate=true"
 
 
-def read_source(spark: SparkSession, target: dict, query: str, password: str) -> DataFrame:
+def target_url(target: dict) -> str:
+    return jdbc_url(target["db_type"], target["host"], target["port"], target["db_name"])
+
+
+def engine_sources(db_type: str) -> dict[str, str]:
+    return PG_SOURCES if db_type == "postgresql" else MSSQL_SOURCES
+
+
+def read_source(spark: SparkSession, url: str, query: str, user: str, password: str) -> DataFrame:
     """One JDBC read of one target's view."""
     return (
         spark.read.format("jdbc")
-        .option("url", jdbc_url(target["db_type"], target["host"], target["port"], target["db_name"]))
+        .option("url", url)
         .option("query", query)
-        .option("user", target["username"])
+        .option("user", user)
         .option("password", password)
         .load()
     )
 
 
 def collect_target_stats(
-    spark: SparkSession, targets: list[dict], passwords: dict[str, str], as_of: dt.datetime
+    spark: SparkSession,
+    targets: list[dict],
+    passwords: dict[str, str],
+    as_of: dt.datetime,
+    url_for: Callable[[dict], str] = target_url,
+    sources_for: Callable[[str], dict[str, str]] = engine_sources,
 ) -> dict[str, DataFrame]:
     """Read every source of every target; returns per-source rows stamped with K and the scan headers.
 
     ``targets`` are registry rows (id, db_type, host, port, db_name,
-    username); ``passwords`` maps id to the decrypted password.  A source
-    that fails is left out of that target's ``sources_read``.
+    username); ``passwords`` maps id to the decrypted password.  Each read is
+    probed once; a source that fails is left out of that target's
+    ``sources_read`` and the collection goes on.  Column names are lowered.
     """
     out: dict[str, list[DataFrame]] = {}
     headers = []
     for t in targets:
-        sources = PG_SOURCES if t["db_type"] == "postgresql" else MSSQL_SOURCES
         read_ok = []
-        for name, query in sources.items():
+        for name, query in sources_for(t["db_type"]).items():
             try:
-                df = read_source(spark, t, query, passwords.get(t["id"], ""))
-                df = df.select(F.lit(t["id"]).alias("connection_id"), F.lit(as_of).cast("timestamp").alias("snapshot_ts"), "*")
+                df = read_source(spark, url_for(t), query, t["username"], passwords.get(t["id"], ""))
+                df = df.select(
+                    F.lit(t["id"]).alias("connection_id"),
+                    F.lit(as_of).cast("timestamp").alias("snapshot_ts"),
+                    *[F.col(c).alias(c.lower()) for c in df.columns],
+                )
                 df.limit(1).collect()
                 out.setdefault(name, []).append(df)
                 read_ok.append(name)

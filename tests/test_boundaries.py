@@ -446,3 +446,25 @@ def test_role_and_grant_inventories(spark):
         "grantee string, table_schema string, table_name string, privilege_type string, is_grantable string",
     )
     assert [(r["grantee"], r["table_name"]) for r in governance.grant_inventory(grants).collect()] == [("app", "orders")]
+
+
+def test_collector_stamps_rows_and_records_sources(spark):
+    """An in-memory embedded Derby database stands in for a monitored target (made-up rows)."""
+    from fleetwatch.sources import collect
+
+    url = "jdbc:derby:memory:fleet_target;create=true"
+    rows = spark.createDataFrame([(101, "app", "active"), (102, "app", "idle")], "pid int, usename string, state string")
+    rows.write.format("jdbc").option("url", url).option("dbtable", "STAT_ACTIVITY").mode("overwrite").save()
+    sources = {"activity": "SELECT * FROM APP.STAT_ACTIVITY", "statements": "SELECT * FROM APP.NO_SUCH_VIEW"}
+    target = {"id": CID, "db_type": "postgresql", "host": "h", "port": 1, "db_name": "d", "username": "u"}
+    got = collect.collect_target_stats(
+        spark, [target], {CID: ""}, T0, url_for=lambda t: url, sources_for=lambda db_type: sources
+    )
+    assert [(r["connection_id"], r["snapshot_ts"], r["sources_read"]) for r in got["scan_snapshots"].collect()] == [
+        (CID, T0, ["activity"])
+    ]
+    act = got["activity"].orderBy("pid").collect()
+    assert [(r["connection_id"], r["snapshot_ts"], r["pid"], r["state"]) for r in act] == [
+        (CID, T0, 101, "active"), (CID, T0, 102, "idle")
+    ]
+    assert "statements" not in got
