@@ -31,9 +31,8 @@ FINDING_COLUMNS = [
     "description", "affected", "recommendation", "sql", "fingerprint", "autofix", "safe_auto",
 ]
 
-# Severity order of a scan's findings and the scan score penalty of each severity.
+# Severity order of a scan's findings (unknown severities sort last).
 SEVERITY_RANK = {"critical": 1, "high": 2, "warning": 3, "info": 4}
-SCAN_PENALTY = {"critical": 22, "high": 13, "warning": 6, "info": 2}
 
 
 def _lit_str(v: str | None) -> Column:
@@ -525,8 +524,10 @@ def raw_findings(
 
 
 def severity_rank(c: Column) -> Column:
-    e = F.when(c == "critical", 1).when(c == "high", 2).when(c == "warning", 3).when(c == "info", 4)
-    return e.otherwise(5)
+    e = F.when(F.lit(False), F.lit(0))
+    for name, rank in SEVERITY_RANK.items():
+        e = e.when(c == name, F.lit(rank))
+    return e.otherwise(F.lit(len(SEVERITY_RANK) + 1))
 
 
 def scan_findings_of(scans: DataFrame, findings: DataFrame) -> DataFrame:
