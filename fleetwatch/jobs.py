@@ -16,7 +16,7 @@ from fleetwatch.operators import detectors as det
 from fleetwatch.operators import explain, governance, ledger, metrics, performance, registry, reports, scoring, telemetry
 from fleetwatch.operators import warehouse
 from fleetwatch.plans.fleet_scan import ALERT_COLUMNS, run_fleet_scan
-from fleetwatch.plans.publish import publish
+from fleetwatch.plans.publish import mark_published, new_version, publish
 from fleetwatch.session import work_dir
 from fleetwatch.sources import backup, ingest, validate
 from fleetwatch.sources.tables import Tables
@@ -175,12 +175,12 @@ def reconcile_issue_ledger(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     scans, f = _scans_and_findings(t)
     issues = t.detected_issues
-    base = work_dir(spark, "ledger")
-    staged = f"{base}/_staged_changes"
-    ledger.reconcile(scans, f, issues).write.parquet(staged)
-    changes = spark.read.parquet(staged)
-    version = publish(spark, base, {"ledger_changes": changes, "detected_issues": ledger.next_ledger(issues, changes)})
-    return spark.read.parquet(f"{version}/ledger_changes").select(*ledger.LEDGER_OUTPUT)
+    version = new_version(work_dir(spark, "ledger"))
+    ledger.reconcile(scans, f, issues).write.parquet(f"{version}/ledger_changes")
+    changes = spark.read.parquet(f"{version}/ledger_changes")
+    ledger.next_ledger(issues, changes).write.parquet(f"{version}/detected_issues")
+    mark_published(spark, version)
+    return changes.select(*ledger.LEDGER_OUTPUT)
 
 
 def match_auto_rules(spark: SparkSession, root: str) -> DataFrame:

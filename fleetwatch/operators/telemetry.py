@@ -523,11 +523,19 @@ def deadlock_cycles(activity: DataFrame) -> DataFrame:
 
     The graph of one snapshot has an edge blocked -> blocking for each blocked-by
     pair; its strongly connected components with two or more pids, or with a
-    self edge, are deadlocks.  Each snapshot's edges (bounded by the server's
+    self edge, are deadlocks.  Edges whose ends cannot be on a cycle are
+    dropped first; each snapshot's remaining edges (bounded by the server's
     sessions) form one group, evaluated with Tarjan's algorithm in a grouped
     pandas function; snapshots spread over all tasks.
     """
     edges = blocking_pairs(activity).select(*K, "blocked_pid", "blocking_pid").distinct()
+    # a session with no incoming or no outgoing wait cannot lie on a cycle: two semi-joins drop
+    # such edges before any Python runs, so snapshots with plain lock chains never reach pandas
+    waits = edges.select(*K, F.col("blocked_pid").alias("pid")).distinct()
+    waited_on = edges.select(*K, F.col("blocking_pid").alias("pid")).distinct()
+    edges = edges.join(
+        waits.withColumnRenamed("pid", "blocking_pid"), [*K, "blocking_pid"], "left_semi"
+    ).join(waited_on.withColumnRenamed("pid", "blocked_pid"), [*K, "blocked_pid"], "left_semi")
     return edges.groupBy(*K).applyInPandas(snapshot_cycles_fn(), DEADLOCK_SCHEMA)
 
 
