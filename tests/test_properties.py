@@ -271,3 +271,50 @@ def test_login_bursts_exact_when_arrival_is_shuffled(spark, sf):
         for r in jobs.login_bursts(spark, sf, parts, retain_secs=60 * 86400).collect()
     }
     assert got == want
+
+
+def _bundle_batches(spark, root, out):
+    from fleetwatch.streaming import bundles
+
+    t = Tables(spark, root)
+    tables = {n: t.read(n) for n in ("scan_snapshots", "pg_activity", "pg_statements", "pg_table_stats", "mssql_sessions", "mssql_query_stats")}
+    old, new = bundles.bundle_slices(tables, parts=2)
+    old.write.parquet(f"{out}/old")
+    new.write.parquet(f"{out}/new")
+    schema = bundles.bundle_schema()
+    return spark.read.schema(schema).parquet(f"{out}/old"), spark.read.schema(schema).parquet(f"{out}/new")
+
+
+def test_replayed_micro_batch_is_exactly_once(spark, tiny):
+    from fleetwatch.streaming.fleet import FleetScanStream
+
+    t = Tables(spark, tiny)
+    base = work_dir(spark, "replay-test")
+    old, new = _bundle_batches(spark, tiny, base)
+    s = FleetScanStream(spark, t.db_connections, t.detected_issues, t.remediation_rules, f"{base}/out")
+    s.process(old, 0)
+    s.process(new, 1)
+    once = spark_rows(s.scans())[1]
+    s.process(new, 1)  # the same micro-batch again, as after a failure before the sink acknowledged it
+    assert spark_rows(s.scans())[1] == once
+    _, b = spark_rows(jobs.fleet_scan(spark, tiny))
+    assert once == b
+
+
+def test_late_snapshots_do_not_change_the_ledger(spark, tiny):
+    from fleetwatch.streaming.fleet import FleetScanStream
+
+    t = Tables(spark, tiny)
+    base = work_dir(spark, "late-test")
+    old, new = _bundle_batches(spark, tiny, base)
+    s = FleetScanStream(spark, t.db_connections, t.detected_issues, t.remediation_rules, f"{base}/out")
+    s.process(new, 0)
+    s.process(old, 1)  # older snapshots: late for every connection already applied in epoch 0
+    applied = spark.read.parquet(f"{base}/out/applied/epoch=0").select("connection_id")
+    assert applied.count() > 0
+    late_changes = spark.read.parquet(f"{base}/out/ledger_changes/epoch=1").join(applied, "connection_id", "left_semi")
+    assert late_changes.count() == 0
+    _, a = spark_rows(spark.read.parquet(f"{base}/out/open_issues/epoch=1").join(applied, "connection_id", "left_semi"))
+    _, b = spark_rows(spark.read.parquet(f"{base}/out/open_issues/epoch=0").join(applied, "connection_id", "left_semi"))
+    assert a == b
+    assert s.scans().count() == jobs.fleet_scan(spark, tiny).count()
