@@ -356,7 +356,8 @@ FROM db_connections
 
 CONNECTION_AVAILABILITY_SQL = """
 SELECT count(*) FILTER (WHERE status = 'active') AS active, count(*) AS total,
-       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE status = 'active') / count(*) ELSE 0.0 END AS active_pct
+       CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE status = 'active') AS DOUBLE) * 100.0 / count(*)
+            ELSE CAST(0 AS DOUBLE) END AS active_pct
 FROM db_connections
 """
 
