@@ -16,6 +16,7 @@ from fleetwatch.operators import detectors as det
 from fleetwatch.operators import explain, governance, ledger, metrics, performance, registry, reports, scoring, telemetry
 from fleetwatch.operators import warehouse
 from fleetwatch.plans.fleet_scan import ALERT_COLUMNS, run_fleet_scan
+from fleetwatch.plans.fleet_scan import critical_alerts as fleet_alerts
 from fleetwatch.plans.publish import mark_published, new_version, publish
 from fleetwatch.session import work_dir
 from fleetwatch.sources import backup, ingest, validate
@@ -544,18 +545,22 @@ def _time_slices(df: DataFrame, ts: str, parts: int) -> list[DataFrame]:
 
 
 def _run_event_feed(spark: SparkSession, root: str) -> str:
+    """Land the remediation actions and the fleet's critical scan alerts in time order and stream both into the feed."""
     t = Tables(spark, root)
-    stream = _run_fleet_stream(spark, root)
+    _, findings = _scans_and_findings(t)
     base = work_dir(spark, "event_feed")
     feed = f"{base}/feed"
-    landing = f"{base}/actions_landing"
+    actions_landing, alerts_landing = f"{base}/actions_landing", f"{base}/alerts_landing"
     _arrive(
         _time_slices(t.remediation_actions, "applied_at", 4),
-        landing,
-        lambda: events.start_action_feed(spark, landing, feed, f"{base}/ckpt_actions", trigger={"availableNow": True}),
+        actions_landing,
+        lambda: events.start_action_feed(spark, actions_landing, feed, f"{base}/ckpt_actions", trigger={"availableNow": True}),
+    )
+    _arrive(
+        _time_slices(fleet_alerts(findings), "event_time", 2),
+        alerts_landing,
+        lambda: events.start_alert_feed(spark, alerts_landing, feed, f"{base}/ckpt_alerts", trigger={"availableNow": True}),
     )
-    q = events.start_alert_feed(spark, f"{stream.out}/alerts", feed, f"{base}/ckpt_alerts", trigger={"availableNow": True})
-    q.awaitTermination()
     return feed
 
 
