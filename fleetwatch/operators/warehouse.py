@@ -162,20 +162,52 @@ def star_deltas(star: dict[str, DataFrame], incidents: DataFrame) -> dict[str, D
     }
 
 
-def load_star(spark: SparkSession, star_dir: str, incidents: DataFrame) -> None:
+FACT_MEASURES = ("fix_type_id", "severity_level", "is_resolved", "fix_success", "resolution_minutes")
+
+
+def load_star(spark: SparkSession, star_dir: str, incidents: DataFrame, refresh: bool = False) -> None:
     """Append unseen dimension members and new facts to the star in ``star_dir``.
 
     Dimensions are written before facts, so a reader never sees a fact whose
     members are missing.  Every delta is computed against the star as it was
     before this load, so a second load of the same incidents appends nothing.
+    With ``refresh`` the facts whose issue changed since they were loaded (for
+    example resolved later) are replaced as well: only the date partitions
+    that hold such facts are rewritten, from a checkpointed copy.
     """
     star = read_star(spark, star_dir)
     deltas = star_deltas(star, incidents)
-    for name in ("dim_database", "dim_issue_type", "dim_time", "dim_fix_type", "fact_incidents"):
-        w = deltas[name].write.mode("append")
-        if name == "fact_incidents":
-            w = w.partitionBy("full_date")
-        w.parquet(f"{star_dir.rstrip('/')}/{name}")
+    for name in ("dim_database", "dim_issue_type", "dim_time", "dim_fix_type"):
+        deltas[name].write.mode("append").parquet(f"{star_dir.rstrip('/')}/{name}")
+    facts_path = f"{star_dir.rstrip('/')}/fact_incidents"
+    new_facts = deltas["fact_incidents"]
+    if refresh:
+        _refresh_facts(spark, facts_path, star["fact_incidents"], incidents)
+        # the rewritten partitions replaced files the first read listed: compare against a fresh read
+        new_facts = star_deltas(read_star(spark, star_dir), incidents)["fact_incidents"]
+    new_facts.write.mode("append").partitionBy("full_date").parquet(facts_path)
+
+
+def _refresh_facts(spark: SparkSession, facts_path: str, facts: DataFrame, incidents: DataFrame) -> None:
+    """Rewrite the date partitions holding facts whose current values differ from the stored ones."""
+    current = star_deltas({**{k: spark.createDataFrame([], v) for k, v in STAR.items()}}, incidents)["fact_incidents"]
+    cur = current.select("source_issue_id", *[F.col(c).alias(f"_new_{c}") for c in FACT_MEASURES])
+    j = facts.join(cur, "source_issue_id", "inner")
+    differs = F.lit(False)
+    for c in FACT_MEASURES:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_new_{c}"))
+    changed = j.filter(differs).select("source_issue_id", "full_date")
+    dates = changed.select("full_date").distinct()
+    keep = facts.join(dates, "full_date", "left_semi").join(changed.select("source_issue_id"), "source_issue_id", "left_anti")
+    fresh = current.join(changed, ["source_issue_id", "full_date"], "left_semi")
+    cols = [f.name for f in STAR["fact_incidents"].fields]
+    rewritten = keep.select(*cols).unionByName(fresh.select(*cols)).checkpoint(eager=True)
+    (
+        rewritten.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("full_date")
+        .parquet(facts_path)
+    )
 
 
 def star_incidents(star: dict[str, DataFrame]) -> DataFrame:

@@ -136,3 +136,21 @@ r AS (SELECT id, list_sort(list_distinct(list_filter([
       FROM c)
 SELECT id, reasons FROM r WHERE len(reasons) > 0
 """
+
+
+# Roles a user may hold; new users are viewers.
+USER_ROLES = ("db_viewer", "db_operator", "db_admin")
+EMAIL_RE = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
+
+
+def user_checks(users: DataFrame) -> DataFrame:
+    """Users with ``reasons``: username of 3-100 characters, email shape, known role, and unique
+    username and email."""
+    checks = [F.when(F.col(c).isNull(), F.lit(f"required:{c}")) for c in ("id", "username", "email", "role")] + [
+        F.when(F.col("username").isNotNull() & ~F.length("username").between(3, 100), F.lit("username_length")),
+        F.when(F.col("email").isNotNull() & ~F.col("email").rlike(EMAIL_RE), F.lit("email_format")),
+        F.when(F.col("role").isNotNull() & ~F.col("role").isin(*USER_ROLES), F.lit("role")),
+        F.when(F.col("username").isNotNull() & _duplicate("username"), F.lit("duplicate_username")),
+        F.when(F.col("email").isNotNull() & _duplicate("email"), F.lit("duplicate_email")),
+    ]
+    return users.withColumn("reasons", F.array_sort(F.array_distinct(F.array_compact(F.array(*checks)))))

@@ -468,3 +468,20 @@ def test_collector_stamps_rows_and_records_sources(spark):
         (CID, T0, 101, "active"), (CID, T0, 102, "idle")
     ]
     assert "statements" not in got
+
+
+def test_user_checks(spark):
+    from fleetwatch.sources import validate
+
+    # made-up accounts
+    users = spark.createDataFrame(
+        [("1", "alice", "alice@example.test", "db_viewer"), ("2", "al", "not-an-email", "root"),
+         ("3", "alice", "alice@example.test", "db_admin")],
+        "id string, username string, email string, role string",
+    )
+    got = {r["id"]: r["reasons"] for r in validate.user_checks(users).collect()}
+    assert got == {
+        "1": ["duplicate_email", "duplicate_username"],
+        "2": ["email_format", "role", "username_length"],
+        "3": ["duplicate_email", "duplicate_username"],
+    }

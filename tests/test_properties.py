@@ -318,3 +318,22 @@ def test_late_snapshots_do_not_change_the_ledger(spark, tiny):
     _, b = spark_rows(spark.read.parquet(f"{base}/out/open_issues/epoch=0").join(applied, "connection_id", "left_semi"))
     assert a == b
     assert s.scans().count() == jobs.fleet_scan(spark, tiny).count()
+
+
+def test_star_refresh_replaces_changed_facts_only(spark, tiny):
+    t = Tables(spark, tiny)
+    issues = t.detected_issues
+    star_dir = work_dir(spark, "star-refresh-test")
+    warehouse.load_star(spark, star_dir, warehouse.extract_incidents(issues, t.db_connections, t.remediation_actions))
+    # the same ledger later: every open issue has been resolved an hour after detection
+    later = issues.withColumn("resolved_at", F.when(~F.col("is_resolved"), F.col("detected_at") + F.expr("INTERVAL 1 HOUR")).otherwise(F.col("resolved_at"))) \
+        .withColumn("is_resolved", F.lit(True))
+    inc_later = warehouse.extract_incidents(later, t.db_connections, t.remediation_actions)
+    warehouse.load_star(spark, star_dir, inc_later)  # insert-only: nothing changes
+    stored = warehouse.read_star(spark, star_dir)["fact_incidents"]
+    assert stored.filter(F.col("is_resolved") == 0).count() > 0
+    warehouse.load_star(spark, star_dir, inc_later, refresh=True)
+    star = warehouse.read_star(spark, star_dir)
+    _, a = spark_rows(warehouse.star_incidents(star))
+    _, b = spark_rows(inc_later.select(*warehouse.INCIDENT_COLUMNS))
+    assert a == b
