@@ -78,3 +78,41 @@ def performance_report(
         F.coalesce("health_score", F.lit(100)).cast("int").alias("health_score"),
         F.coalesce("recent_fixes", empty.cast(fixes.schema["recent_fixes"].dataType)).alias("recent_fixes"),
     )
+
+
+def _performance_report_sql() -> str:
+    from fleetwatch.operators.reports import APPLIED_FIXES_SQL, STORED_HEALTH_SCORE_SQL
+    from fleetwatch.operators.telemetry import LEAST_USED_INDEXES_SQL, MOST_SCANNED_TABLES_SQL, TOP_STATEMENTS_SQL
+
+    return f"""
+WITH latest AS (
+  SELECT connection_id, max(snapshot_ts) AS snapshot_ts
+  FROM (SELECT connection_id, snapshot_ts FROM pg_statements UNION ALL SELECT connection_id, snapshot_ts FROM pg_table_stats)
+  WHERE connection_id IN (SELECT id FROM db_connections WHERE db_type = 'postgresql')
+  GROUP BY connection_id),
+ts AS (SELECT t.connection_id, list(struct_pack(rank := t.rank, query_300 := t.query_300, calls := t.calls,
+              mean_ms := t.mean_ms, max_ms := t.max_ms, total_ms := t.total_ms, rows := t.rows) ORDER BY t.rank) AS l
+       FROM ({TOP_STATEMENTS_SQL}) t JOIN latest USING (connection_id, snapshot_ts) GROUP BY t.connection_id),
+li AS (SELECT t.connection_id, list(struct_pack(rank := t.rank, schemaname := t.schemaname, relname := t.relname,
+              indexrelname := t.indexrelname, idx_scan := t.idx_scan, idx_tup_read := t.idx_tup_read,
+              idx_tup_fetch := t.idx_tup_fetch) ORDER BY t.rank) AS l
+       FROM ({LEAST_USED_INDEXES_SQL}) t JOIN latest USING (connection_id, snapshot_ts) GROUP BY t.connection_id),
+ms AS (SELECT t.connection_id, list(struct_pack(rank := t.rank, schemaname := t.schemaname, relname := t.relname,
+              seq_scan := t.seq_scan, idx_scan := t.idx_scan, n_live_tup := t.n_live_tup, n_dead_tup := t.n_dead_tup,
+              bloat_pct := t.bloat_pct) ORDER BY t.rank) AS l
+       FROM ({MOST_SCANNED_TABLES_SQL}) t JOIN latest USING (connection_id, snapshot_ts) GROUP BY t.connection_id),
+fx AS (SELECT f.connection_id, list(struct_pack(rank := f.rank, action_id := f.action_id, action_type := f.action_type,
+              sql_applied := f.sql_applied, applied_at := f.applied_at, affected_table := f.affected_table,
+              issue_type := f.issue_type) ORDER BY f.rank) AS l
+       FROM ({APPLIED_FIXES_SQL}) f GROUP BY f.connection_id),
+hs AS ({STORED_HEALTH_SCORE_SQL})
+SELECT latest.connection_id, latest.snapshot_ts,
+       coalesce(ts.l, []) AS top_statements, coalesce(li.l, []) AS least_used_indexes,
+       coalesce(ms.l, []) AS most_scanned_tables, coalesce(hs.health_score, 100) AS health_score,
+       coalesce(fx.l, []) AS recent_fixes
+FROM latest LEFT JOIN ts USING (connection_id) LEFT JOIN li USING (connection_id) LEFT JOIN ms USING (connection_id)
+     LEFT JOIN hs USING (connection_id) LEFT JOIN fx USING (connection_id)
+"""
+
+
+PERFORMANCE_REPORT_SQL = _performance_report_sql()
