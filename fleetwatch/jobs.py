@@ -416,12 +416,9 @@ def cascade_delete_connections(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{version}/_counts")
 
 
-DEFAULT_ROW_POLICIES = ["severity = 'critical'", "source = 'manual' AND NOT is_resolved"]
-
-
 def apply_row_policies(spark: SparkSession, root: str) -> DataFrame:
     """Publish critical issues and open manual issues."""
-    d = governance.apply_row_policies(Tables(spark, root).detected_issues, DEFAULT_ROW_POLICIES)
+    d = governance.apply_row_policies(Tables(spark, root).detected_issues, governance.LEDGER_ROW_POLICIES)
     return d.select("id", "connection_id", "issue_type", "severity", "is_resolved", "detected_at")
 
 

@@ -79,3 +79,11 @@ SELECT request_id, role, required_role,
                 false) AS allowed
 FROM api_requests WHERE required_role IS NOT NULL
 """
+
+# The row policies the published ledger view applies: critical issues, and open manual issues.
+LEDGER_ROW_POLICIES = ["severity = 'critical'", "source = 'manual' AND NOT is_resolved"]
+
+APPLY_ROW_POLICIES_SQL = """
+SELECT id, connection_id, issue_type, severity, is_resolved, detected_at FROM detected_issues
+WHERE coalesce(severity = 'critical', false) OR coalesce(source = 'manual' AND NOT is_resolved, false)
+"""

@@ -289,3 +289,19 @@ def delete_rules(rules: DataFrame, actions: DataFrame, ids: DataFrame) -> tuple[
 def delete_backups(history: DataFrame, ids: DataFrame) -> DataFrame:
     """Backup history without the given backup ids (``ids``: column ``id``)."""
     return history.join(ids.select("id").distinct(), "id", "left_anti")
+
+
+CONNECTION_STATUS_SQL = """
+WITH p AS (SELECT connection_id,
+                  arg_max(struct_pack(ts := snapshot_ts, ok := len(coalesce(sources_read, [])) > 0),
+                          (snapshot_ts, len(coalesce(sources_read, [])) = 0)) AS p
+           FROM scan_snapshots GROUP BY connection_id)
+SELECT c.id,
+       CASE WHEN p.p IS NOT NULL AND c.status <> 'paused' THEN CASE WHEN p.p.ok THEN 'active' ELSE 'error' END
+            ELSE c.status END AS status,
+       CASE WHEN p.p IS NOT NULL AND c.status <> 'paused' AND p.p.ok THEN p.p.ts ELSE c.last_checked_at END
+         AS last_checked_at,
+       CASE WHEN p.p IS NOT NULL AND c.status <> 'paused' AND NOT p.p.ok THEN 'no source could be read'
+            ELSE c.last_error END AS last_error
+FROM db_connections c LEFT JOIN p ON p.connection_id = c.id
+"""

@@ -556,3 +556,19 @@ SELECT connection_id, snapshot_ts, CAST(pid AS INTEGER) AS pid, CAST(min(other)
        CAST(count(DISTINCT other) AS INTEGER) AS cycle_size
 FROM c GROUP BY connection_id, snapshot_ts, pid
 """
+
+SESSION_STATES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM pg_activity WHERE state IS NOT NULL AND state <> 'idle'),
+a AS (SELECT *, CAST(floor((epoch_us(snapshot_ts) - epoch_us(query_start)) / 1000.0) AS BIGINT) AS age_ms FROM d)
+SELECT connection_id, snapshot_ts, pid,
+       CASE WHEN coalesce(length(wait_event_type), 0) > 0 OR coalesce(length(wait_event), 0) > 0
+            THEN 'waiting' ELSE 'active' END AS label,
+       CASE WHEN coalesce(length(query), 0) = 0 THEN '(no query text)' ELSE query END AS query_text,
+       age_ms,
+       CASE WHEN age_ms IS NULL THEN NULL
+            WHEN age_ms < 1000 THEN age_ms || 'ms'
+            WHEN age_ms < 60000 THEN CAST(floor(age_ms / 1000.0 + 0.5) AS BIGINT) || 's'
+            ELSE CAST(floor(age_ms / 60000.0) AS BIGINT) || 'm '
+                 || CAST(floor((age_ms - floor(age_ms / 60000.0) * 60000) / 1000.0 + 0.5) AS BIGINT) || 's' END AS age_text
+FROM a
+"""
