@@ -305,3 +305,18 @@ SELECT c.id,
             ELSE c.last_error END AS last_error
 FROM db_connections c LEFT JOIN p ON p.connection_id = c.id
 """
+
+# The registered cascade deletes the connections whose status is 'error'.
+CASCADE_DELETE_CONNECTIONS_SQL = """
+WITH gone AS (SELECT DISTINCT id FROM db_connections WHERE status = 'error'),
+gi AS (SELECT id FROM detected_issues WHERE connection_id IN (SELECT id FROM gone))
+SELECT 'db_connections' AS table_name, (SELECT count(*) FROM db_connections WHERE id IN (SELECT id FROM gone)) AS rows_deleted,
+       CAST(0 AS BIGINT) AS rows_nulled
+UNION ALL
+SELECT 'detected_issues', (SELECT count(*) FROM detected_issues WHERE connection_id IN (SELECT id FROM gone)), 0
+UNION ALL
+SELECT 'remediation_actions', (SELECT count(*) FROM remediation_actions WHERE issue_id IN (SELECT id FROM gi)), 0
+UNION ALL
+SELECT 'plan_captures', (SELECT count(*) FROM plan_captures WHERE connection_id IN (SELECT id FROM gone)),
+       (SELECT count(*) FROM plan_captures WHERE connection_id NOT IN (SELECT id FROM gone) AND issue_id IN (SELECT id FROM gi))
+"""

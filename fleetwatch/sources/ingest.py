@@ -99,3 +99,26 @@ def ingest_snapshots(spark: SparkSession, landing: str, out: str | None = None)
         r = ingest_table(spark, landing, out, t)
         report = r if report is None else report.unionByName(r)
     return report
+
+
+def _ingest_report_sql() -> str:
+    parts = []
+    for table in SNAPSHOT_TABLES:
+        bad = " OR ".join(["connection_id IS NULL", "snapshot_ts IS NULL"] + [f"{c} < 0" for c in NON_NEGATIVE[table]])
+        parts.append(
+            f"""
+SELECT '{table}' AS table_name, d AS snapshot_date, count(*) AS rows_read,
+       count(*) FILTER (WHERE bad) AS rows_quarantined,
+       count(*) FILTER (WHERE NOT bad) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table} x
+                                          WHERE CAST(x.snapshot_ts AS DATE) IS NOT DISTINCT FROM t.d
+                                            AND NOT coalesce({bad.replace('connection_id', 'x.connection_id')}, false))) AS duplicates_dropped,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table} x
+                              WHERE CAST(x.snapshot_ts AS DATE) IS NOT DISTINCT FROM t.d
+                                AND NOT coalesce({bad.replace('connection_id', 'x.connection_id')}, false))) AS rows_written
+FROM (SELECT CAST(snapshot_ts AS DATE) AS d, coalesce({bad}, false) AS bad FROM {table}) t
+GROUP BY d"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+INGEST_SNAPSHOTS_SQL = _ingest_report_sql()

@@ -154,3 +154,27 @@ def user_checks(users: DataFrame) -> DataFrame:
         F.when(F.col("email").isNotNull() & _duplicate("email"), F.lit("duplicate_email")),
     ]
     return users.withColumn("reasons", F.array_sort(F.array_distinct(F.array_compact(F.array(*checks)))))
+
+
+VALIDATE_PLAN_CAPTURES_SQL = r"""
+WITH c AS (SELECT p.*, count(*) OVER (PARTITION BY capture_id) AS n,
+                  p.connection_id IN (SELECT id FROM db_connections) AS conn_ok,
+                  p.issue_id IN (SELECT id FROM detected_issues) AS issue_ok
+           FROM plan_captures p),
+r AS (SELECT capture_id, list_sort(list_distinct(list_filter([
+        CASE WHEN capture_id IS NULL THEN 'required:capture_id' END,
+        CASE WHEN connection_id IS NULL THEN 'required:connection_id' END,
+        CASE WHEN query_text IS NULL THEN 'required:query_text' END,
+        CASE WHEN plan_json IS NULL THEN 'required:plan_json' END,
+        CASE WHEN captured_at IS NULL THEN 'required:captured_at' END,
+        CASE WHEN length(query_text) = 0 THEN 'query_text_empty' END,
+        CASE WHEN NOT regexp_full_match(connection_id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}') THEN 'connection_id_format' END,
+        CASE WHEN NOT regexp_full_match(issue_id, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}') THEN 'issue_id_format' END,
+        CASE WHEN plan_type NOT IN ('before_fix', 'after_fix') THEN 'plan_type' END,
+        CASE WHEN plan_json IS NOT NULL AND try_cast(plan_json AS JSON) IS NULL THEN 'plan_json' END,
+        CASE WHEN connection_id IS NOT NULL AND NOT conn_ok THEN 'unknown_connection' END,
+        CASE WHEN issue_id IS NOT NULL AND NOT issue_ok THEN 'unknown_issue' END,
+        CASE WHEN n > 1 THEN 'duplicate_id' END], lambda x: x IS NOT NULL))) AS reasons
+      FROM c)
+SELECT capture_id, reasons FROM r WHERE len(reasons) > 0
+"""
