@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatch.llm import exact_dedup, mixing, sharding
-from fleetwatch.session import configure
+from fleetwatch.llm import exact_dedup, mixing, packing, sharding, token_files
+from fleetwatch.llm.tokens import vocabulary
+from fleetwatch.session import configure, work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +26,15 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the training mix takes, and when."""
     return mixing.mix(_table(spark, folder, "documents")).select("doc_id", "size", "source_size", "target", "taken", "positions")
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files and list what reading them back gives."""
+    path = work_dir(spark, "token-files")
+    token_files.write(_table(spark, folder, "documents"), path, vocabulary("byte_bpe_50k.json"), end_id=0)
+    return token_files.checksums(spark, path)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return packing.pack(_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), length=2048, end_id=1)

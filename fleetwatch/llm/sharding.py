@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def shard(docs: DataFrame, shards: int = 40, slack: float = 0.1, rounds: int = 8
     groups = stored(rows.groupBy("link").count().where("count > 1"), folder, "groups")
     total, linked_rows = rows.count(), groups.agg(F.sum("count")).first()[0] or 0
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    free = min(int(slack * (total // shards)), (total - linked_rows) // shards)
+    free = min(math.ceil(slack * (total // shards)), (total - linked_rows) // shards)
 
     linked = running_total(rows.join(groups, "link", "left_semi"), [F.col("link"), F.col("doc_id")], F.lit(1), folder, "linked")
     linked = stored(linked.withColumn("shard", _shard_of(F.col("before"), [q - free for q in quotas])).drop("before"), folder, "start")
