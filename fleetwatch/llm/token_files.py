@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.common import identified
+from fleetwatch.llm.common import identified, run_folder, stored
 from fleetwatch.llm.tokens import chunks, encode_documents, encoder
 
 BLOCK_BYTES = 1 << 20
@@ -59,7 +59,8 @@ def train_dictionary(docs: DataFrame, tokenizer: str, end_id: int, samples: int
 def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
     """Tokenize every whole text, close it with ``end_id`` and write a token file set to ``path``.
 
-    Texts are compressed where they are read; only frames are shuffled into order.
+    Texts are compressed where they are read and only frames are shuffled into order.
+    They are stored first, as sorting by range reads its input twice.
     Repeated rows are written as often as they occur, in any order among themselves.
     """
     docs = identified(docs)
@@ -87,7 +88,7 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0) -> None:
             yield pa.RecordBatch.from_arrays([pa.array([v], field.type) for v, field in zip(row, SCHEMA)], schema=SCHEMA)
             start, block = start + int(counts.sum()), block + 1
 
-    frames = docs.mapInArrow(compress, "doc_id bigint, n_tokens bigint, frame binary")
+    frames = stored(docs.mapInArrow(compress, "doc_id bigint, n_tokens bigint, frame binary"), run_folder(docs, "token-files"), "frames")
     frames.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(lay_out, BLOCKS).write.parquet(f"{path}/blocks")
 
 
