@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetwatch.llm import exact_dedup, mixing, packing, sharding, token_files
+from fleetwatch.llm import exact_dedup, language_id, mixing, packing, quality, sharding, token_files
 from fleetwatch.llm.tokens import vocabulary
 from fleetwatch.session import configure, work_dir
 
@@ -38,3 +39,24 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack(_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), length=2048, end_id=1)
+
+
+def _fold(folds: int) -> Column:
+    """Fold of a document, from its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model that never saw the held-out quarter."""
+    docs = _table(spark, folder, "documents")
+    model = language_id.train(docs.where(_fold(4) != 2))
+    return language_id.predict(docs, model).select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, by a model that never saw the labels of the held-out fifth."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = quality.train(docs, labels.where(_fold(5) != 0))
+    return quality.score(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
