@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import exact_dedup, language_id, mixing, packing, quality, sharding, token_files
+from fleetwatch.llm import exact_dedup, language_id, mixing, packing, quality, sharding, token_files, vector_search
 from fleetwatch.llm.tokens import vocabulary
 from fleetwatch.session import configure, work_dir
 
@@ -60,3 +60,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_search.search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
