@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import exact_dedup, language_id, mixing, packing, quality, sharding, token_files, vector_search
+from fleetwatch.llm import exact_dedup, language_id, mixing, near_duplicates, packing, quality, sharding, token_files, vector_search
 from fleetwatch.llm.tokens import vocabulary
 from fleetwatch.session import configure, work_dir
 
@@ -66,3 +66,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = _table(spark, folder, "embeddings")
     return vector_search.search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other."""
+    return near_duplicates.link(_table(spark, folder, "documents"))
