@@ -7,10 +7,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwatch.llm.common import identified
 from fleetwatch.llm.tokens import chunks
 
 BUCKETS, ORDERS = 1 << 15, (2, 3, 4)
@@ -99,21 +98,30 @@ def train(labelled: DataFrame, samples: int = 2000) -> Model:
     return Model(languages, np.zeros(len(languages)), weights)
 
 
-def predict(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id, lang_pred, score`` of every whole text; nothing else of a row is looked at.
+def classify(docs: DataFrame, model: Model) -> DataFrame:
+    """``row`` (all columns of a document), ``lang_pred, score`` of every whole text.
 
-    A text without a letter, an empty or a null one is ``und`` with score 0.
+    Nothing but the text is looked at.  A text without a letter, an empty or a null
+    one is ``und`` with score 0; so is every text if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    readable: Column = F.col("text").rlike(r"\p{L}") & F.lit(bool(model.languages))
+    text = F.coalesce("text", F.lit(""))
+    readable = text.rlike(r"\p{L}") & F.lit(bool(model.languages))
 
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, most=2 << 20):
             known = batch["readable"].to_numpy(zero_copy_only=False)
             languages, scores = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
             if known.any():
                 best, scores[known] = shared.value.score(batch["text"].filter(batch["readable"]).to_pylist())
                 languages[known] = np.array(shared.value.languages, object)[best]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(languages, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(languages, pa.string()), pa.array(scores)], ["row", "lang_pred", "score"])
+
+    rows = docs.where(F.col("doc_id").isNotNull())
+    shape = rows.select(F.struct("*").alias("row"), text.alias("text"), readable.alias("readable"))
+    return shape.mapInArrow(label, f"row {shape.schema['row'].dataType.simpleString()}, lang_pred string, score double")
 
-    return identified(docs).withColumn("readable", readable).mapInArrow(classify, "doc_id bigint, lang_pred string, score double")
+
+def predict(docs: DataFrame, model: Model) -> DataFrame:
+    """``doc_id, lang_pred, score`` of every whole text; see ``classify``."""
+    return classify(docs.select("doc_id", "text"), model).select("row.doc_id", "lang_pred", "score")

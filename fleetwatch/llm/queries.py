@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import exact_dedup, language_id, mixing, near_duplicates, packing, quality, sharding, token_files, vector_search
+from fleetwatch.llm import exact_dedup, language_id, line_dedup, mixing, near_duplicates, packing, quality, sharding, token_files, vector_search
 from fleetwatch.llm.tokens import vocabulary
 from fleetwatch.session import configure, work_dir
 
@@ -71,3 +71,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other."""
     return near_duplicates.link(_table(spark, folder, "documents"))
+
+
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the runs of lines that an earlier document has."""
+    return line_dedup.remove_repeated(_table(spark, folder, "documents"))
