@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -19,6 +19,9 @@ PERCENT = 75
 # Multipliers that give each further order of the shingles.
 ORDERS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 CHUNK = 4 << 20
+MARK_BITS = 26  # 8 MB, whatever the number of documents
+WINDOW = 4 << 20  # shingles among which repeated ones are counted together
+MEASURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("often", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
 
 
 def _node(shingles: np.ndarray) -> int:
@@ -46,22 +49,29 @@ class Order:
         return shingles[np.lexsort((shingles * np.uint64(factor), late))[: size - _needed(size) + 1]]
 
 
+def _often(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """The shingles that several of these texts share, as a row without a document."""
+    found, times = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+    row = [None, None, None, found[times > 1].view(np.int64), times[times > 1]]
+    return pa.RecordBatch.from_arrays([pa.array([v], field.type) for v, field in zip(row, MEASURES)], schema=MEASURES)
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size and identity of each text; with each batch, the shingles that three of its texts share."""
+    """Set size and identity of each text and, now and then, the shingles met repeatedly."""
+    window: dict[int, np.ndarray] = {}
+    held = 0
     for batch in chunks(batches, most=CHUNK):
         sets = shingle_sets(batch["text"])
-        found, times = np.unique(np.concatenate(list({_node(s): s for s in sets}.values())), return_counts=True)
-        often = times >= 3
-        lists = [[]] * (len(sets) - 1)
-        yield pa.RecordBatch.from_pydict(
-            {
-                "doc_id": batch["doc_id"],
-                "n_shingles": pa.array(map(len, sets), pa.int64()),
-                "node": pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
-                "often": pa.array([found[often].view(np.int64), *lists], pa.list_(pa.int64())),
-                "times": pa.array([times[often], *lists], pa.list_(pa.int64())),
-            }
-        )
+        nodes = [_node(s) if len(s) else None for s in sets]
+        nothing = pa.nulls(len(sets), pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(nodes, pa.int64()), nothing, nothing], schema=MEASURES)
+        window |= {node: s for node, s in zip(nodes, sets) if len(s)}
+        held += sum(map(len, sets))
+        if held > WINDOW:
+            yield _often(window)
+            window, held = {}, 0
+    if window:
+        yield _often(window)
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,6 +86,25 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _place(doc_ids: np.ndarray) -> np.ndarray:
+    return (doc_ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+
+
+def _mark(doc_ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that has the bit of every ``doc_id``, and by chance of others."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(1 << MARK_BITS, bool)
+        for batch in batches:
+            bits[_place(batch["doc_id"].to_numpy())] = True
+        yield pa.RecordBatch.from_pydict({"bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+    marks = np.zeros(1 << MARK_BITS - 3, np.uint8)
+    for row in doc_ids.repartition(4).mapInArrow(mark, "bits binary").toLocalIterator():
+        marks |= np.frombuffer(row["bits"], np.uint8)
+    return marks
+
+
 def _possible(x: str, y: str) -> Column:
     """Whether two texts can be similar enough if this is their first common shingle."""
     left = F.least(F.col(f"{x}.size") - F.col(f"{x}.place"), F.col(f"{y}.size") - F.col(f"{y}.place"))
@@ -94,14 +123,15 @@ def link(docs: DataFrame, frequent: int = 100_000) -> DataFrame:
     so chance meetings are few; pairs that meet there must also meet under two further
     orders before their whole sets are compared.
 
-    Within a group of near copies not all pairs are compared.  Two rounds compare a group
-    with one of its texts each; after that, only texts that are not yet connected are, all
-    of them, so no link that would join two components is lost.
+    Within a group of near copies not all pairs are compared.  First a group is compared
+    with one of its texts; then only texts that are not yet connected are, all of them, so
+    no link that would join two components is lost.
     """
     folder = run_folder(docs, "near-duplicates")
     docs = identified(docs)
-    sets = stored(docs.mapInArrow(_measure, "doc_id bigint, n_shingles bigint, node bigint, often array<bigint>, times array<bigint>"), folder, "sets")
-    counts = sets.where(F.size("often") > 0).select(F.explode(F.arrays_zip("often", "times")).alias("x")).groupBy("x.often").agg(F.sum("x.times").alias("times"))
+    measured = stored(docs.mapInArrow(_measure, "doc_id bigint, n_shingles bigint, node bigint, often array<bigint>, times array<bigint>"), folder, "sets")
+    sets = measured.where("doc_id IS NOT NULL").select("doc_id", "n_shingles", "node")
+    counts = measured.where("doc_id IS NULL").select(F.explode(F.arrays_zip("often", "times")).alias("x")).groupBy("x.often").agg(F.sum("x.times").alias("times"))
     top = counts.orderBy(F.desc("times"), "often").limit(frequent).toPandas()["often"].to_numpy(np.int64).view(np.uint64)
     order = docs.sparkSession.sparkContext.broadcast(Order(top))
 
@@ -129,36 +159,47 @@ def link(docs: DataFrame, frequent: int = 100_000) -> DataFrame:
     shared = postings.withColumn("first", F.min("node").over(same)).withColumn("last", F.max("node").over(same))
     shared = stored(shared.where("first <> last").drop("first", "last").distinct(), folder, "shared")
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, most=CHUNK):
-            found = shingle_sets(batch["text"])
-            columns = {"node": pa.array(map(_node, found), pa.int64()), "shingles": pa.array([s.tobytes() for s in found], pa.binary())}
-            for k, factor in enumerate(ORDERS):
-                columns[f"order_{k}"] = pa.array([order.value.prefix(s, factor).view(np.int64) for s in found], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_pydict(columns)
+    def read(nodes: DataFrame, columns: dict[str, tuple[str, Callable]], name: str) -> DataFrame:
+        """Compute ``columns`` from the shingles of one document of each node (and of a few others)."""
+        chosen = sets.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+        marks = docs.sparkSession.sparkContext.broadcast(_mark(chosen))
+
+        def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in chunks(batches, most=CHUNK):
+                at = _place(batch["doc_id"].to_numpy())
+                wanted = batch["text"].filter(pa.array(marks.value[at >> 3] >> (at & 7) & 1 == 1))
+                found = list({_node(x): x for x in shingle_sets(wanted) if len(x)}.items())
+                values = [[make_one(x) for _, x in found] for _, make_one in columns.values()]
+                yield pa.RecordBatch.from_pydict({"node": pa.array([n for n, _ in found], pa.int64())} | {c: pa.array(v, pa.binary() if k == "binary" else pa.list_(pa.int32())) for (c, (k, _)), v in zip(columns.items(), values)})
 
-    chosen = sets.join(shared.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    layout = ", ".join(["node bigint, shingles binary", *(f"order_{k} array<bigint>" for k in range(len(ORDERS)))])
-    full = stored(docs.join(stored(chosen, folder, "chosen"), "doc_id", "left_semi").mapInArrow(whole, layout).dropDuplicates(["node"]), folder, "full")
+        return stored(docs.mapInArrow(make, ", ".join(["node bigint", *(f"{c} {kind}" for c, (kind, _) in columns.items())])), folder, name)
+
+    def start(factor: int) -> Callable:
+        return lambda x: order.value.prefix(x, factor).astype(np.uint32).view(np.int32)  # half of each hash will do to rule pairs out
+
+    further = read(shared.select("node").distinct(), {f"order_{k}": ("array<int>", start(factor)) for k, factor in enumerate(ORDERS)}, "orders")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         for side in "ab":
-            columns = [F.col("node").alias(side), F.col("shingles").alias(f"set_{side}"), *(F.col(f"order_{k}").alias(f"{side}_{k}") for k in range(len(ORDERS)))]
-            pairs = pairs.join(full.select(*columns), side)
+            pairs = pairs.join(further.select(F.col("node").alias(side), *(F.col(f"order_{k}").alias(f"{side}_{k}") for k in range(len(ORDERS)))), side)
         for k in range(len(ORDERS)):
             pairs = pairs.where(F.arrays_overlap(f"a_{k}", f"b_{k}"))
+        pairs = stored(pairs.select("a", "b").distinct(), folder, f"pairs-{name}")
+        full = read(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), {"shingles": ("binary", np.ndarray.tobytes)}, f"full-{name}")
+        for side in "ab":
+            pairs = pairs.join(full.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
         return stored(pairs.select("a", "b", "set_a", "set_b").mapInArrow(_compare, "a bigint, b bigint"), folder, name)
 
     links = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     groups = docs.sparkSession.createDataFrame([], "node bigint, component bigint")
-    for step, leader in enumerate((F.struct("place", "node"), F.struct(F.xxhash64("node"), "node"), F.struct("place", "node"))):
+    for step in range(2):
         now = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         lead = now.groupBy("shingle").agg(
-            F.min_by(F.struct("node", "size", "place", "component"), leader).alias("lead"), F.min("component").alias("low"), F.max("component").alias("high")
+            F.min_by(F.struct("node", "size", "place", "component"), F.struct("place", "node")).alias("lead"), F.min("component").alias("low"), F.max("component").alias("high")
         )
         open_ = stored(now.join(lead.where("low <> high").drop("low", "high"), "shingle").withColumn("x", F.struct("node", "size", "place", "component")), folder, f"open-{step}")
         apart = open_.where("component <> lead.component")
-        if step < 2:
+        if step == 0:
             pairs = apart.select("x", F.col("lead").alias("y"))
         else:
             others = open_.select("shingle", F.col("x").alias("y"))
