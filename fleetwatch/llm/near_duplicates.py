@@ -19,7 +19,8 @@ PERCENT = 75
 # Multipliers that give each further order of the shingles.
 ORDERS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 CHUNK = 4 << 20
-MARK_BITS = 26  # 8 MB, whatever the number of documents
+MARK_BITS = 23  # 1 MB, whatever the number of documents
+MEETINGS = 12
 WINDOW = 4 << 20  # shingles among which repeated ones are counted together
 MEASURES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("often", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
 
@@ -33,6 +34,11 @@ def _needed(size: int) -> int:
     return -(-PERCENT * size // 100)
 
 
+def _meetings(size: int) -> int:
+    """How many shingles linked texts share at their starts, if starts are that much longer."""
+    return min(MEETINGS, max(1, size // 10))
+
+
 class Order:
     """A total order of all shingles: frequent ones last, the others by a hash."""
 
@@ -40,13 +46,13 @@ class Order:
         self.frequent = np.sort(frequent)  # by shingle
         self.rank = np.argsort(frequent, kind="stable")  # most frequent first
 
-    def prefix(self, shingles: np.ndarray, factor: int = 1) -> np.ndarray:
-        """The first shingles, of which linked texts share one, whatever the order."""
+    def prefix(self, shingles: np.ndarray, factor: int = 1, meetings: int = 1) -> np.ndarray:
+        """The first shingles, of which linked texts share ``meetings``, whatever the order."""
         size = len(shingles)
         at = np.minimum(np.searchsorted(self.frequent, shingles), max(0, len(self.frequent) - 1))
         often = self.frequent[at] == shingles if len(self.frequent) else np.zeros(size, bool)
         late = np.where(often, len(self.frequent) - self.rank[at] if len(self.frequent) else 0, 0)
-        return shingles[np.lexsort((shingles * np.uint64(factor), late))[: size - _needed(size) + 1]]
+        return shingles[np.lexsort((shingles * np.uint64(factor), late))[: size - _needed(size) + meetings]]
 
 
 def _often(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -120,8 +126,9 @@ def link(docs: DataFrame, frequent: int = 100_000) -> DataFrame:
     Equal sets count as one.  Linked sets share a shingle among the first quarter of each
     under every total order of shingles.  The main order puts shingles last that many
     documents share (the ``frequent`` most common ones, which bounds what is broadcast),
-    so chance meetings are few; pairs that meet there must also meet under two further
-    orders before their whole sets are compared.
+    so chance meetings are few.  Starts are a little longer than that, so that linked texts
+    meet several times, and texts with fewer meetings are out.  Pairs that are left must
+    also meet under two further orders before their whole sets are compared.
 
     Within a group of near copies not all pairs are compared.  First a group is compared
     with one of its texts; then only texts that are not yet connected are, all of them, so
@@ -142,7 +149,7 @@ def link(docs: DataFrame, frequent: int = 100_000) -> DataFrame:
             for shingles in shingle_sets(batch["text"]):
                 if len(shingles) and (node := _node(shingles)) not in seen:
                     seen.add(node)
-                    parts[node] = order.value.prefix(shingles), len(shingles)
+                    parts[node] = order.value.prefix(shingles, meetings=_meetings(len(shingles))), len(shingles)
             if parts:
                 lengths = [len(p) for p, _ in parts.values()]
                 yield pa.RecordBatch.from_pydict(
@@ -154,10 +161,17 @@ def link(docs: DataFrame, frequent: int = 100_000) -> DataFrame:
                     }
                 )
 
-    same = Window.partitionBy("shingle")
-    postings = docs.mapInArrow(prefixes, "shingle bigint, node bigint, size int, place int")
-    shared = postings.withColumn("first", F.min("node").over(same)).withColumn("last", F.max("node").over(same))
-    shared = stored(shared.where("first <> last").drop("first", "last").distinct(), folder, "shared")
+    def several(rows: DataFrame) -> DataFrame:
+        """Postings of the shingles that more than one node has."""
+        same = Window.partitionBy("shingle")
+        found = rows.withColumn("first", F.min("node").over(same)).withColumn("last", F.max("node").over(same))
+        return found.where("first <> last").drop("first", "last")
+
+    met = stored(several(docs.mapInArrow(prefixes, "shingle bigint, node bigint, size int, place int")).distinct(), folder, "met")
+    # A linked text has at least as many meetings as the smallest text it can be linked to asks for.
+    asked = F.least(F.lit(MEETINGS), F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * PERCENT / 100) / 10)))
+    enough = met.groupBy("node", "size").count().where(F.col("count") >= asked).select("node")
+    shared = stored(several(met.join(enough, "node")), folder, "shared")
 
     def read(nodes: DataFrame, columns: dict[str, tuple[str, Callable]], name: str) -> DataFrame:
         """Compute ``columns`` from the shingles of one document of each node (and of a few others)."""
