@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwatch.functions.numeric import micros_between, pct_2dp_exact
+from fleetwatch.functions.numeric import intdiv, micros_between, pct_2dp_exact
 
 
 def ranked_top(df: DataFrame, order: list[Column], n: int | None, rank_col: str = "rank") -> DataFrame:
@@ -51,7 +51,10 @@ def issue_summary(issues: DataFrame, connection_id: str | None = None) -> DataFr
         F.sum(mins).alias("_us"),
         F.count(mins).alias("_n"),
     )
-    avg = F.when(F.col("_n") > 0, F.round(F.col("_us") / (F.col("_n") * F.lit(60_000_000)).cast("decimal(38,0)"), 2))
+    # Hundredths of a minute by whole-number division, halves away from zero.
+    unit = (F.col("_n") * 600_000).cast("decimal(35,0)")
+    size = intdiv(F.abs("_us").cast("decimal(35,0)") * 2 + unit, unit * 2)
+    avg = F.when(F.col("_n") > 0, F.when(F.col("_us") < 0, -size).otherwise(size) / 100)
     return g.select("issue_type", "severity", "total", "resolved", "open", avg.cast("double").alias("avg_resolution_mins"))
 
 

@@ -47,6 +47,8 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """
     root = _checkpoint_root(spark)
     if not root:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="fleetwatch-")
         try:
             spark.sparkContext.setCheckpointDir(root)

@@ -75,7 +75,7 @@ def snapshot_tables(
             size_mb = round(_files_size(spark, path) / (1024 * 1024), 2)
             row = (bid, connection_id, table_name, path, "success", written, size_mb, None, started, _utcnow())
         except Exception as e:  # the history records the failure; nothing else is changed
-            row = (bid, connection_id, table_name, path, "failed", None, None, str(e)[:2000], started, _utcnow())
+            row = (bid, connection_id, table_name, path, "failed", None, None, str(e), started, _utcnow())
         _history_row(spark, [row]).write.mode("append").parquet(history)
         finals.append(row)
     out = _history_row(spark, finals)

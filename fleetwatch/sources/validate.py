@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetwatch.functions.text import js_trim
 
 REQUIRED = ("id", "name", "host", "port", "db_name", "username", "password_encrypted", "db_type", "status", "created_at")
-UUID_RE = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_RE = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def connection_checks(connections: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ SELECT id, reasons FROM r WHERE len(reasons) > 0
 
 # Roles a user may hold; new users are viewers.
 USER_ROLES = ("db_viewer", "db_operator", "db_admin")
-EMAIL_RE = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
+EMAIL_RE = r"^[^\s@]+@[^\s@]+\.[^\s@]+\z"
 
 
 def user_checks(users: DataFrame) -> DataFrame:
