@@ -18,7 +18,7 @@ from fleetwatch.llm.tokens import chunks
 PERCENT = 75
 # Multipliers that give each further order of the shingles.
 ORDERS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
-CHUNK = 4 << 20
+CHUNK = 1 << 20  # bytes of text hashed at once; a longer text counts alone
 MARK_BITS = 23  # 1 MB, whatever the number of documents
 MEETINGS = 12
 WINDOW = 4 << 20  # shingles among which repeated ones are counted together
