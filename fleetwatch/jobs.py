@@ -573,23 +573,17 @@ def latest_events(spark: SparkSession, root: str) -> DataFrame:
     return s.current()
 
 
-def login_bursts(
-    spark: SparkSession, root: str, slices: list[DataFrame] | None = None, retain_secs: int = 3600
-) -> DataFrame:
+def login_bursts(spark: SparkSession, root: str, slices: list[DataFrame] | None = None) -> DataFrame:
     """Flag login bursts over the API request log read as a stream.
 
-    The log arrives in ``slices`` (default: four spans of time, oldest first);
-    attempts arriving up to ``retain_secs`` late (in event time) are placed exactly.
+    The log arrives in ``slices`` (default: four spans of time, oldest first); their
+    order doesn't change the result.
     """
-    t = Tables(spark, root)
     base = work_dir(spark, "login_bursts")
-    landing, out = f"{base}/landing", f"{base}/flags"
+    landing, attempts = f"{base}/landing", f"{base}/attempts"
     _arrive(
-        slices if slices is not None else _time_slices(t.api_requests, "ts", 4),
+        slices if slices is not None else _time_slices(Tables(spark, root).api_requests, "ts", 4),
         landing,
-        lambda: events.start_login_bursts(
-            spark, landing, out, f"{base}/checkpoint", trigger={"availableNow": True}, retain_secs=retain_secs
-        ),
+        lambda: events.start_login_attempts(spark, landing, attempts, f"{base}/checkpoint", trigger={"availableNow": True}),
     )
-    assignments = spark.read.schema(events.ASSIGNMENT_SCHEMA).parquet(out)
-    return events.bursts_from_assignments(assignments)
+    return events.login_bursts(spark, attempts)

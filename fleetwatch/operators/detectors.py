@@ -93,7 +93,7 @@ def low_cache_hit(snapshots: DataFrame) -> DataFrame:
         1,
         "low_cache_hit",
         F.when(F.col("cache_hit_ratio") < 80, "high").otherwise("warning"),
-        F.lit("Low buffer cache hit ratio"),
+        F.lit("Too many reads miss the buffer cache"),
         F.format_string("Only %s%% of block reads were served from shared buffers (target: 90%%).", ratio_txt),
         _lit_str(None),
         "Raise shared_buffers or reduce queries that read many blocks from disk.",
@@ -301,7 +301,7 @@ def long_transaction(activity: DataFrame, min_secs: int = 60) -> DataFrame:
         6,
         "long_transaction",
         F.when(F.col("xact_secs") > 300, "high").otherwise("warning"),
-        F.format_string("Long-running transaction (PID %d)", F.col("pid")),
+        F.format_string("Transaction of PID %d has stayed open", F.col("pid")),
         F.format_string(
             "Transaction of %s open for %d s: %s",
             F.coalesce(F.col("usename"), F.lit("unknown user")),
@@ -346,7 +346,7 @@ def lock_contention(activity: DataFrame) -> DataFrame:
         7,
         "lock_contention",
         F.lit("critical"),
-        F.format_string("Lock contention: PID %d blocked by PID %d", F.col("blocked_pid"), F.col("blocking_pid")),
+        F.format_string("PID %d waits for a lock that PID %d holds", F.col("blocked_pid"), F.col("blocking_pid")),
         F.format_string("Waiting statement: %s", left(F.coalesce(F.col("blocked_query"), F.lit("")), 120)),
         F.format_string("PID %d ← %d", F.col("blocked_pid"), F.col("blocking_pid")),
         "End the blocking session or shorten its transaction.",
@@ -592,7 +592,7 @@ r AS (SELECT *, {_EXACT_PCT.format(p="blks_hit", w="blks_hit + blks_read")} AS c
 SELECT {_K}, 1 AS detector, 1 AS det_order, 'low_cache_hit' AS issue_type,
        CASE WHEN cache_hit_ratio < 80 THEN 'high' ELSE 'warning' END AS severity,
        'low_cache_hit' AS fingerprint, CAST(NULL AS VARCHAR) AS affected, false AS autofix, false AS safe_auto,
-       'Low buffer cache hit ratio' AS title, cache_hit_ratio
+       'Too many reads miss the buffer cache' AS title, cache_hit_ratio
 FROM r WHERE cache_hit_ratio < 90
 """
 
@@ -654,7 +654,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY {_K}
 SELECT {_K}, 6 AS detector, rn AS det_order, 'long_transaction' AS issue_type,
        CASE WHEN xact_secs > 300 THEN 'high' ELSE 'warning' END AS severity,
        'long_transaction:' || pid AS fingerprint, 'PID ' || pid AS affected, true AS autofix, false AS safe_auto,
-       'Long-running transaction (PID ' || pid || ')' AS title, pid, CAST(xact_secs AS BIGINT) AS xact_secs
+       'Transaction of PID ' || pid || ' has stayed open' AS title, pid, CAST(xact_secs AS BIGINT) AS xact_secs
 FROM r WHERE rn <= 5
 """
 
@@ -668,7 +668,7 @@ r AS (SELECT *, row_number() OVER (PARTITION BY {_K} ORDER BY blocked_pid, block
 SELECT {_K}, 7 AS detector, rn AS det_order, 'lock_contention' AS issue_type, 'critical' AS severity,
        'lock_contention:' || blocking_pid AS fingerprint, 'PID ' || blocked_pid || ' ← ' || blocking_pid AS affected,
        true AS autofix, false AS safe_auto,
-       'Lock contention: PID ' || blocked_pid || ' blocked by PID ' || blocking_pid AS title, blocked_pid, blocking_pid
+       'PID ' || blocked_pid || ' waits for a lock that PID ' || blocking_pid || ' holds' AS title, blocked_pid, blocking_pid
 FROM r WHERE rn <= 5
 """
 

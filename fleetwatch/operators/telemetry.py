@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from fleetwatch.functions.numeric import half_away, micros_between, pct_2dp_exact
 from fleetwatch.functions.text import age_text, left
@@ -24,10 +25,13 @@ def row_fingerprint(df: DataFrame) -> Column:
     """A 96-bit hash of the whole row, computed before any shuffle.
 
     Spark's hashes skip nulls, so the row's null pattern is hashed too: rows
-    that differ only in where a null sits get different fingerprints.
+    that differ only in where a null sits get different fingerprints.  Lists and
+    structs are hashed as JSON too, which shows their nulls and lengths.
     """
     cols = [F.col(c) for c in df.columns]
+    nested = [F.to_json(F.struct(f.name), {"ignoreNullFields": "false"}) for f in df.schema if isinstance(f.dataType, (ArrayType, StructType))]
     nulls = F.array(*[c.isNull() for c in cols])
+    cols += nested
     return F.struct(F.xxhash64(*cols, nulls).alias("x"), F.hash(*cols, nulls).alias("m"))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.numeric import intdiv, micros_between, pct_2dp_exact
 from fleetwatch.schemas import STAR
+from fleetwatch.sources.tables import read_if_present
 
 INCIDENT_COLUMNS = [
     "source_issue_id", "database_source_id", "database_name", "db_type", "host", "issue_category",
@@ -94,10 +95,8 @@ def read_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
     out = {}
     for name, schema in STAR.items():
         path = f"{star_dir.rstrip('/')}/{name}"
-        try:
-            out[name] = spark.read.schema(schema).parquet(path)
-        except Exception:
-            out[name] = spark.createDataFrame([], schema)
+        found = read_if_present(spark, path, schema)
+        out[name] = spark.createDataFrame([], schema) if found is None else found
     return out
 
 

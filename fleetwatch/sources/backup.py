@@ -9,7 +9,8 @@ to 2 decimals from the files' sizes) or 'failed' (error message).
 ``restore_snapshot`` accepts only a successful snapshot whose files exist,
 writes the snapshot's rows as a new version of the table, and records an
 audit row.  History and audit are append-only tables; the latest row of a
-backup id is its state.
+backup id is its state.  ``backup_path`` is relative to the backup root, so a
+root can be moved.
 """
 
 from __future__ import annotations
@@ -59,23 +60,24 @@ def snapshot_tables(
     connection_id: str | None = None,
 ) -> DataFrame:
     """Export ``tables`` under one snapshot folder; returns the final history row of each table."""
-    folder = f"{backup_root.rstrip('/')}/{snapshot_folder(name, as_of)}"
+    folder = snapshot_folder(name, as_of)
     history = f"{backup_root.rstrip('/')}/_backup_history"
     started = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None) if as_of.tzinfo else as_of
     finals = []
     for table_name, df in tables.items():
-        bid = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{folder}/{table_name}"))
-        path = f"{folder}/{table_name}"
-        _history_row(spark, [(bid, connection_id, table_name, path, "running", None, None, None, started, None)]).write.mode(
+        bid = str(uuid.uuid5(uuid.NAMESPACE_URL, f"{backup_root}/{folder}/{table_name}"))
+        backup_path = f"{folder}/{table_name}"
+        path = f"{backup_root.rstrip('/')}/{backup_path}"
+        _history_row(spark, [(bid, connection_id, table_name, backup_path, "running", None, None, None, started, None)]).write.mode(
             "append"
         ).parquet(history)
         try:
             df.write.mode("errorifexists").parquet(path)
             written = spark.read.parquet(path).count()
             size_mb = round(_files_size(spark, path) / (1024 * 1024), 2)
-            row = (bid, connection_id, table_name, path, "success", written, size_mb, None, started, _utcnow())
+            row = (bid, connection_id, table_name, backup_path, "success", written, size_mb, None, started, _utcnow())
         except Exception as e:  # the history records the failure; nothing else is changed
-            row = (bid, connection_id, table_name, path, "failed", None, None, str(e), started, _utcnow())
+            row = (bid, connection_id, table_name, backup_path, "failed", None, None, str(e), started, _utcnow())
         _history_row(spark, [row]).write.mode("append").parquet(history)
         finals.append(row)
     out = _history_row(spark, finals)
@@ -140,7 +142,7 @@ def restore_snapshot(
     if h is None or h["status"] != "success":
         raise RestoreRefused(f"backup {backup_id} is not a successful snapshot")
     try:
-        rows = spark.read.parquet(h["backup_path"])
+        rows = spark.read.parquet(f"{backup_root.rstrip('/')}/{h['backup_path']}")
     except Exception as e:
         raise RestoreRefused(f"backup {backup_id} has no readable files: {e}") from e
     version = _utcnow().strftime("%Y%m%d%H%M%S%f")

@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from fleetwatch.operators.telemetry import row_fingerprint
 from fleetwatch.schemas import SNAPSHOT_TABLES, TABLES
 from fleetwatch.session import configure, work_dir
-from fleetwatch.sources.tables import read_table
+from fleetwatch.sources.tables import read_if_present, read_table
 
 # Counters each source defines as non-negative.
 NON_NEGATIVE = {
@@ -44,13 +45,6 @@ def invalid_reason(table: str) -> Column:
     return e
 
 
-def _existing(spark: SparkSession, path: str, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def ingest_table(spark: SparkSession, landing: str, out: str, table: str) -> DataFrame:
     """Ingest one landed snapshot table; returns its per-date report rows."""
     raw = read_table(spark, landing, table).withColumn("_reason", invalid_reason(table))
@@ -64,7 +58,7 @@ def ingest_table(spark: SparkSession, landing: str, out: str, table: str) -> Dat
     target = f"{out.rstrip('/')}/{table}"
     keyed = valid.select("*", row_fingerprint(valid.select(*cols)).alias("_row"))
     new = keyed.dropDuplicates(["connection_id", "snapshot_ts", "_row"])
-    stored = _existing(spark, target, table)
+    stored = read_if_present(spark, target, StructType([*TABLES[table].fields, StructField("snapshot_date", DateType())]))
     if stored is not None:
         # only the stored dates being landed are read (the join is on the partition column)
         seen = stored.select("connection_id", "snapshot_ts", "snapshot_date", row_fingerprint(stored.select(*cols)).alias("_row"))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from fleetwatch import jobs, work_dir
 from fleetwatch.operators import ledger, registry, warehouse
+from fleetwatch.operators.telemetry import row_fingerprint
 from fleetwatch.sources import backup, ingest
-from fleetwatch.sources.tables import Tables
-from fleetwatch.streaming import events
+from fleetwatch.sources.tables import Tables, read_if_present
+from fleetwatch.streaming import events, fleet
 from fleetwatch.testing import spark_rows
 
 
@@ -86,7 +87,7 @@ def test_snapshot_then_restore_gives_the_rows_back(spark, tiny):
     hist = backup.snapshot_tables(spark, {"detected_issues": t.detected_issues}, root, "fleet", dt.datetime(2026, 3, 15))
     h = hist.collect()[0]
     assert h["status"] == "success" and h["rows_written"] == t.detected_issues.count()
-    assert h["backup_path"].endswith("fleet_2026-03-15T00-00-00-000Z/detected_issues")
+    assert h["backup_path"] == "fleet_2026-03-15T00-00-00-000Z/detected_issues"
     restored = backup.restore_snapshot(spark, root, h["id"], work_dir(spark, "restore-test"))
     _, a = spark_rows(restored)
     _, b = spark_rows(t.detected_issues)
@@ -140,8 +141,18 @@ def test_login_burst_window_edges(spark):
     # made-up attempts from one address: ten at t=0, one at exactly +300 s, one at +300.001 s
     t0 = dt.datetime(2026, 3, 1)
     rows = [(i, t0) for i in range(10)] + [(10, t0 + dt.timedelta(seconds=300)), (11, t0 + dt.timedelta(seconds=300, milliseconds=1))]
-    flagged = _brute_force_bursts([(rid, "10.0.0.1", ts) for rid, ts in rows])
-    assert flagged == {10: ("10.0.0.1", 11)}
+    attempts = spark.createDataFrame([(rid, "10.0.0.1", ts) for rid, ts in [*rows, rows[0]]], events.ATTEMPT_SCHEMA)
+    flagged = events.flag_bursts(attempts).collect()
+    assert [(r["request_id"], r["window_start"], r["attempt_no"]) for r in flagged] == [(10, t0, 11)]
+
+
+def test_login_bursts_across_hours(spark):
+    """Made-up attempts without a pause, so that windows follow each other over several hours."""
+    t0 = dt.datetime(2026, 3, 1, 22, 58)
+    rows = [(i, key, t0 + dt.timedelta(seconds=i * step)) for key, step in (("a", 7), ("b", 40), ("c", 299)) for i in range(400)]
+    rows = [(n, key, ts) for n, (_, key, ts) in enumerate(rows)]
+    got = {r["request_id"]: (r["client_key"], r["attempt_no"]) for r in events.flag_bursts(spark.createDataFrame(rows, events.ATTEMPT_SCHEMA)).collect()}
+    assert got == _brute_force_bursts(rows)
 
 
 def test_event_feed_is_exactly_once(spark, tiny):
@@ -265,14 +276,37 @@ def test_login_bursts_exact_when_arrival_is_shuffled(spark, sf):
     parts = [reqs.filter(F.abs(F.xxhash64("request_id")) % 4 == i) for i in (3, 1, 0, 2)]
     att = events.login_attempts(reqs).collect()
     want = _brute_force_bursts([(r["request_id"], r["client_key"], r["ts"]) for r in att])
-    # the horizon covers the whole log, which spans about two weeks
-    got = {
-        r["request_id"]: (r["client_key"], r["attempt_no"])
-        for r in jobs.login_bursts(spark, sf, parts, retain_secs=60 * 86400).collect()
-    }
+    got = {r["request_id"]: (r["client_key"], r["attempt_no"]) for r in jobs.login_bursts(spark, sf, parts).collect()}
     assert got == want
 
 
+def test_snapshots_that_arrive_again_change_nothing(spark, tiny):
+    t = Tables(spark, tiny)
+    out = work_dir(spark, "again-test")
+    batch, _ = _bundle_batches(spark, tiny, f"{out}/in")
+    stream = fleet.FleetScanStream(spark, t.db_connections, t.detected_issues, t.remediation_rules, f"{out}/out")
+    stream.process(batch, 0)
+    before = spark_rows(stream.scans()), spark_rows(stream.alerts())
+    stream.process(batch, 1)
+    assert (spark_rows(stream.scans()), spark_rows(stream.alerts())) == before
+
+
+def test_rows_that_differ_in_nested_nulls_are_all_kept(spark):
+    rows = [(1, x) for x in ([1, None], [1], [], [None], None, [None, 1], [1])]
+    df = spark.createDataFrame(rows, "id int, pids array<int>")
+    assert df.select(row_fingerprint(df)).distinct().count() == 6
+    rows = [(1, [x]) for x in ((None, 1), (1, None), (1, 1), None, (1, None))]
+    df = spark.createDataFrame(rows, "id int, pairs array<struct<a int, b int>>")
+    assert df.select(row_fingerprint(df)).distinct().count() == 4
+
+
+def test_only_a_missing_path_reads_as_no_table(spark, tmp_path):
+    assert read_if_present(spark, str(tmp_path / "none"), "id int") is None
+    (tmp_path / "bad.parquet").write_text("not a Parquet file")
+    with pytest.raises(Exception):
+        read_if_present(spark, str(tmp_path / "bad.parquet"), "id int").collect()
+
+
 def _bundle_batches(spark, root, out):
     from fleetwatch.streaming import bundles
 
