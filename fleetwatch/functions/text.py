@@ -36,14 +36,3 @@ def age_text(age_ms: Column) -> Column:
         .when(age_ms < 60000, F.format_string("%ds", secs))
         .otherwise(F.format_string("%dm %ds", mins, rem))
     )
-
-
-def json_document(c: Column) -> Column:
-    """The variant of a text that is one whole JSON value, else null.
-
-    Spark's parser ignores what follows a value, so the text must also be valid as an
-    array's element and as an object's member.  Of repeated keys the last one counts.
-    """
-    member = F.call_function("try_parse_json", F.concat(F.lit('{"v":'), c, F.lit("}")))
-    element = F.call_function("try_parse_json", F.concat(F.lit("["), c, F.lit("]")))
-    return F.when(member.isNotNull(), F.call_function("try_variant_get", element, F.lit("$[0]")))

@@ -16,7 +16,6 @@ from fleetwatch.operators import detectors as det
 from fleetwatch.operators import explain, governance, ledger, metrics, performance, registry, reports, scoring, telemetry
 from fleetwatch.operators import warehouse
 from fleetwatch.plans.fleet_scan import ALERT_COLUMNS, run_fleet_scan
-from fleetwatch.plans.fleet_scan import critical_alerts as fleet_alerts
 from fleetwatch.plans.publish import mark_published, new_version, publish
 from fleetwatch.session import work_dir
 from fleetwatch.sources import backup, ingest, validate
@@ -205,6 +204,14 @@ def apply_action_resolutions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def apply_fixes(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the requested fixes; ledger, action log and refused requests are published together."""
+    t = Tables(spark, root)
+    parts = ledger.apply_fix_requests(t.detected_issues, t.remediation_actions, t.remediation_rules, t.remediation_requests)
+    version = publish(spark, work_dir(spark, "fixes"), parts)
+    return spark.read.parquet(f"{version}/fixes")
+
+
 def backfill_issue_columns(spark: SparkSession, root: str) -> DataFrame:
     b = ledger.backfill_issue_columns(Tables(spark, root).detected_issues)
     return b.select("id", "source", "fingerprint", "issue_type", "severity", "is_resolved", "detected_at")
@@ -542,22 +549,18 @@ def _time_slices(df: DataFrame, ts: str, parts: int) -> list[DataFrame]:
 
 
 def _run_event_feed(spark: SparkSession, root: str) -> str:
-    """Land the remediation actions and the fleet's critical scan alerts in time order and stream both into the feed."""
+    """Stream the remediation actions, landed in time order, and the fleet stream's alerts into the feed."""
     t = Tables(spark, root)
-    _, findings = _scans_and_findings(t)
     base = work_dir(spark, "event_feed")
     feed = f"{base}/feed"
-    actions_landing, alerts_landing = f"{base}/actions_landing", f"{base}/alerts_landing"
+    actions_landing = f"{base}/actions_landing"
     _arrive(
         _time_slices(t.remediation_actions, "applied_at", 4),
         actions_landing,
         lambda: events.start_action_feed(spark, actions_landing, feed, f"{base}/ckpt_actions", trigger={"availableNow": True}),
     )
-    _arrive(
-        _time_slices(fleet_alerts(findings), "event_time", 2),
-        alerts_landing,
-        lambda: events.start_alert_feed(spark, alerts_landing, feed, f"{base}/ckpt_alerts", trigger={"availableNow": True}),
-    )
+    alerts = f"{_run_fleet_stream(spark, root).out}/alerts"
+    events.start_alert_feed(spark, alerts, feed, f"{base}/ckpt_alerts", trigger={"availableNow": True}).awaitTermination()
     return feed
 
 

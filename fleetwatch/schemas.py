@@ -100,7 +100,14 @@ API_REQUESTS = _schema(
     ("user_id", S), ("role", S), ("required_role", S),
 )
 
+REMEDIATION_REQUESTS = _schema(
+    ("request_id", L), ("requested_at", T), ("requested_by", S), ("operation", S), ("rule_id", S), ("issue_id", S),
+    ("action_type", S), ("sql_text", S), ("name", S), ("issue_type", S), ("trigger_condition", S),
+    ("action_sql_template", S), ("action_description", S), ("mode", S), ("is_active", B),
+)
+
 TABLES: dict[str, StructType] = {
+    "remediation_requests": REMEDIATION_REQUESTS,
     "db_connections": DB_CONNECTIONS,
     "scan_snapshots": SCAN_SNAPSHOTS,
     "pg_activity": PG_ACTIVITY,
