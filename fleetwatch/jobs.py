@@ -177,7 +177,9 @@ def reconcile_issue_ledger(spark: SparkSession, root: str) -> DataFrame:
     scans, f = _scans_and_findings(t)
     issues = t.detected_issues
     version = new_version(work_dir(spark, "ledger"))
-    ledger.reconcile(scans, f, issues).write.parquet(f"{version}/ledger_changes")
+    # The ledger steps use the findings several times; stored, the detectors run once.
+    f.write.parquet(f"{version}/findings")
+    ledger.reconcile(scans, spark.read.parquet(f"{version}/findings"), issues).write.parquet(f"{version}/ledger_changes")
     changes = spark.read.parquet(f"{version}/ledger_changes")
     ledger.next_ledger(issues, changes).write.parquet(f"{version}/detected_issues")
     mark_published(spark, version)
@@ -312,12 +314,9 @@ def _incidents(t: Tables) -> DataFrame:
 
 
 def load_incident_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Load the star twice (the second load adds nothing) and read the facts back with their members."""
-    t = Tables(spark, root)
+    """Load the star and read the facts back with their members."""
     star_dir = work_dir(spark, "star")
-    inc = _incidents(t)
-    warehouse.load_star(spark, star_dir, inc)
-    warehouse.load_star(spark, star_dir, inc)
+    warehouse.load_star(spark, star_dir, _incidents(Tables(spark, root)))
     return warehouse.star_incidents(warehouse.read_star(spark, star_dir))
 
 
@@ -486,8 +485,14 @@ def snapshot_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backup_report(spark: SparkSession, root: str) -> DataFrame:
+    """Report on an export of the whole fleet and one of the connection whose issue was seen last."""
     backup_root, _ = _snapshot_all(spark, root)
     t = Tables(spark, root)
+    known = t.detected_issues.join(t.db_connections.select(F.col("id").alias("connection_id")), "connection_id", "left_semi")
+    last = known.agg(F.max(F.struct("detected_at", "connection_id")).alias("x")).select("x.*").first()
+    if last["connection_id"] is not None:
+        own = {n: t.read(n).where(F.col("connection_id") == last["connection_id"]) for n in ("detected_issues", "plan_captures")}
+        backup.snapshot_tables(spark, own, backup_root, last["connection_id"], last["detected_at"], last["connection_id"])
     return backup.backup_report(backup.backup_history(spark, backup_root), t.db_connections)
 
 
@@ -543,7 +548,7 @@ def stream_live_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def _time_slices(df: DataFrame, ts: str, parts: int) -> list[DataFrame]:
     t = F.unix_micros(ts)
-    lo, hi = df.select(F.min(t)).scalar(), df.select(F.max(t)).scalar()
+    lo, hi = (F.lit(x).cast("long") for x in df.agg(F.min(t), F.max(t)).first())
     p = F.floor((t - lo) * parts / F.greatest(hi - lo + 1, F.lit(1))).cast("int")
     d = df.withColumn("_part", p)
     return [d.filter(F.col("_part") == i).drop("_part") for i in range(parts)]
@@ -554,6 +559,7 @@ def _run_event_feed(spark: SparkSession, root: str) -> str:
     t = Tables(spark, root)
     _, findings = _scans_and_findings(t)
     base = work_dir(spark, "event_feed")
+    fleet_alerts(findings).write.parquet(f"{base}/alerts")
     feed = f"{base}/feed"
     actions_landing, alerts_landing = f"{base}/actions_landing", f"{base}/alerts_landing"
     _arrive(
@@ -562,7 +568,7 @@ def _run_event_feed(spark: SparkSession, root: str) -> str:
         lambda: events.start_action_feed(spark, actions_landing, feed, f"{base}/ckpt_actions", trigger={"availableNow": True}),
     )
     _arrive(
-        _time_slices(fleet_alerts(findings), "event_time", 2),
+        _time_slices(spark.read.parquet(f"{base}/alerts"), "event_time", 2),
         alerts_landing,
         lambda: events.start_alert_feed(spark, alerts_landing, feed, f"{base}/ckpt_alerts", trigger={"availableNow": True}),
     )

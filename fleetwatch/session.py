@@ -17,13 +17,15 @@ def configure(spark: SparkSession) -> SparkSession:
     All timestamps are UTC instants; date, hour and weekday parts are taken in
     UTC, so the session zone is fixed to UTC.  Adaptive execution re-plans joins
     and coalesces small shuffle partitions at run time, and splits skewed join
-    partitions (one hot connection can hold a large share of the snapshots).
+    partitions (one hot connection can hold a large share of the snapshots).  JSON
+    objects may repeat a key; the last value counts.
     """
     conf = spark.conf
     conf.set("spark.sql.session.timeZone", "UTC")
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

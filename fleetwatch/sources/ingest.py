@@ -7,12 +7,14 @@ valid row, drops rows already stored by an earlier run (matched by key, date
 and a fingerprint of the whole row, reading only the stored dates being
 landed), and appends the rest
 to ``<out>/<table>`` partitioned by ``snapshot_date`` (the UTC date of
-``snapshot_ts``).  The new rows are checkpointed before they are written so
-the counts reported and the rows written are the same rows.
+``snapshot_ts``) and ``run``.  The report counts the rows of its run where they
+were written.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -63,8 +65,9 @@ def ingest_table(spark: SparkSession, landing: str, out: str, table: str) -> Dat
         # only the stored dates being landed are read (the join is on the partition column)
         seen = stored.select("connection_id", "snapshot_ts", "snapshot_date", row_fingerprint(stored.select(*cols)).alias("_row"))
         new = new.join(seen, ["snapshot_date", "connection_id", "snapshot_ts", "_row"], "left_anti")
-    new = new.drop("_row").checkpoint(eager=True)
-    new.write.mode("append").partitionBy("snapshot_date").parquet(target)
+    run = f"r{uuid.uuid4().hex}"
+    new.select(*cols, "snapshot_date", F.lit(run).alias("run")).write.mode("append").partitionBy("snapshot_date", "run").parquet(target)
+    new = spark.read.schema("snapshot_date date, run string").parquet(target).where(F.col("run") == run)
     read = raw.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined")
     )

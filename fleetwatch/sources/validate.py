@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.text import js_trim
+from fleetwatch.operators.explain import parse_json
 
 REQUIRED = ("id", "name", "host", "port", "db_name", "username", "password_encrypted", "db_type", "status", "created_at")
 UUID_RE = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
@@ -105,7 +106,7 @@ def capture_checks(captures: DataFrame, connections: DataFrame, issues: DataFram
         F.when(F.col("connection_id").isNotNull() & ~F.col("connection_id").rlike(UUID_RE), F.lit("connection_id_format")),
         F.when(F.col("issue_id").isNotNull() & ~F.col("issue_id").rlike(UUID_RE), F.lit("issue_id_format")),
         F.when(F.col("plan_type").isNotNull() & ~F.col("plan_type").isin(*PLAN_TYPES), F.lit("plan_type")),
-        F.when(F.col("plan_json").isNotNull() & F.call_function("try_parse_json", F.col("plan_json")).isNull(), F.lit("plan_json")),
+        F.when(F.col("plan_json").isNotNull() & parse_json(F.col("plan_json")).isNull(), F.lit("plan_json")),
         F.when(F.col("connection_id").isNotNull() & F.col("_conn").isNull(), F.lit("unknown_connection")),
         F.when(F.col("issue_id").isNotNull() & F.col("_iss").isNull(), F.lit("unknown_issue")),
         F.when(F.col("capture_id").isNotNull() & _duplicate("capture_id"), F.lit("duplicate_id")),

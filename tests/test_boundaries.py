@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from fleetwatch.functions import cipher
 from fleetwatch.operators import detectors, explain, governance, ledger, metrics, registry, reports, scoring, telemetry
 from fleetwatch.schemas import TABLES
+from fleetwatch.session import configure
+from fleetwatch.sources import backup
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 CID = "00000000-0000-0000-0000-000000000001"
@@ -485,3 +487,45 @@ def test_user_checks(spark):
         "2": ["email_format", "role", "username_length"],
         "3": ["duplicate_email", "duplicate_username"],
     }
+
+
+def test_a_plan_document_is_one_whole_json_value(spark):
+    good = ['[]', ' {"a": 1, "a": 2} ', '[{"Plan": {}}]\n', '"x"', "null", '{"d": "}]"}']
+    bad = ["[] x", "", "1, 2", "1], [2", '1}, {"d": 2', '1, "e": 2', "{", None]
+    configure(spark)
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(good + bad)], "i int, t string")
+    parsed = rows.where(explain.parse_json(F.col("t")).isNotNull()).select("i").collect()
+    assert sorted(r["i"] for r in parsed) == list(range(len(good)))
+
+
+@pytest.mark.parametrize(
+    "document, pattern, found",
+    [
+        ('{"n": 9007199254740992}', {"n": 9007199254740993}, False),
+        ('{"n": 9007199254740993}', {"n": 9007199254740993}, True),
+        ('{"n": 1.0}', {"n": 1}, True),
+        ('{"n": 1e3}', {"n": 1000}, True),
+        ('{"n": 1.5}', {"n": 1.5}, True),
+        ('{"n": 0.1234567890123}', {"n": 0.1234567890123}, True),
+        ('{"n": "1"}', {"n": 1}, False),
+        ('{"say \\"hi\\"": 1}', {'say "hi"': 1}, True),
+        ('{"a": 1}', {'say "hi"': 1}, False),
+        ('{"a": null}', {"a": None}, True),
+        ("{}", {"a": None}, False),
+    ],
+)
+def test_containment_of_numbers_and_keys(spark, document, pattern, found):
+    rows = spark.createDataFrame([(document,)], "t string")
+    assert rows.where(explain.contains_pattern(F.call_function("try_parse_json", "t"), pattern)).count() == found
+
+
+def test_backup_report_names_the_connection(spark, tmp_path):
+    connections = table(spark, "db_connections", [{"id": CID, "name": "orders"}])
+    issues = table(spark, "detected_issues", [{"id": "i", "connection_id": CID}])
+    backup.snapshot_tables(spark, {"detected_issues": issues}, str(tmp_path), "orders", T0, CID)
+    backup.snapshot_tables(spark, {"all_issues": issues}, str(tmp_path), "fleet", T0)
+    rows = backup.backup_report(backup.backup_history(spark, str(tmp_path)), connections).collect()
+    assert {r["table_name"]: (r["db_name"], r["backup_path"].split("/")[-1], r["rows_written"]) for r in rows} == {
+        "detected_issues": ("orders", "detected_issues", 1),
+        "all_issues": (None, "all_issues", 1),
+    }
