@@ -1,4 +1,4 @@
-"""Remove runs of lines that other documents already have."""
+"""Remove passages that other documents already have."""
 
 from __future__ import annotations
 
@@ -13,73 +13,79 @@ from pyspark.sql import functions as F
 from fleetwatch.llm.common import identified, run_folder, stored
 from fleetwatch.llm.tokens import chunks
 
-WINDOW, EVERY = 2, 3
+# Characters from which a repeated run of lines counts as a passage.  Shorter ones, such
+# as a heading or closing brackets, recur in texts that have nothing else in common.
+PASSAGE = 50
 
 
-def cut(lines: list[str]) -> list[int]:
-    """Where the chunks of a text begin, plus the end.
+def _runs(text: str) -> tuple[list[str], list[tuple[int, int]]]:
+    """The lines of a text that aren't blank, and its shortest passages as (start, end), in order.
 
-    A rolling hash over the last ``WINDOW`` line hashes ends a chunk at one line in
-    ``EVERY`` on average.  It sees nothing further back, so a passage is cut alike
-    wherever it stands, whatever precedes it.
+    These are the shortest passage from each line on and the shortest one up to each
+    line.  Together they cover every line of any longer passage, and none reaches
+    beyond it, so a passage is found whatever its length and its neighbours.
     """
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(line) for line in lines), np.uint64, len(lines))
-    rolled = np.zeros(len(lines), np.uint64)
-    for back in range(min(WINDOW, len(lines))):
-        rolled[back:] += hashes[: len(lines) - back] * np.uint64(0x9E3779B97F4A7C15 ** (back + 1) % (1 << 64))
-    ends = np.flatnonzero((rolled >> np.uint64(32)) % np.uint64(EVERY) == 0) + 1
-    return [0, *(e for e in ends.tolist() if e < len(lines)), len(lines)]
-
-
-def _chunks(text: str) -> list[str]:
-    lines = text.split("\n")
-    borders = cut(lines)
-    return ["\n".join(lines[a:b]) for a, b in zip(borders[:-1], borders[1:])]
+    lines = [line for line in text.split("\n") if line and not line.isspace()]
+    total = np.cumsum([0, *(len(line.strip()) for line in lines)])
+    ends = np.searchsorted(total, total[:-1] + PASSAGE).tolist()
+    starts = (np.searchsorted(total, total[1:] - PASSAGE, side="right") - 1).tolist()
+    runs = {(a, b) for a, b in enumerate(ends) if b <= len(lines)} | {(a, b) for b, a in enumerate(starts, 1) if a >= 0}
+    return lines, sorted(runs)
+
+
+def _without(text: str, gone: list[int]) -> tuple[str, int]:
+    """A text without the runs numbered in ``gone``, and how many lines that takes away."""
+    runs, dropped = _runs(text)[1], set()
+    for run in gone:
+        dropped.update(range(*runs[run]))
+    lines, left, place = text.split("\n"), [], -1
+    for line in lines:
+        place += bool(line) and not line.isspace()
+        if place not in dropped:
+            left.append(line)
+    return "\n".join(left), len(lines) - len(left)
 
 
 def remove_repeated(docs: DataFrame) -> DataFrame:
-    """Keep each multi-line chunk only where it occurs first, by ``doc_id`` and place.
-
-    Lines end at a line feed.  Chunks of one line always stay.  A later chunk goes only
-    if its bytes equal those of the first one, not just its hash.  Returns ``doc_id,
-    text`` (what is left, perhaps nothing), ``lines`` (before) and ``removed_lines``.
-    Repeated rows of a document are treated alike.
-
-    Only hashes are compared across the whole corpus; contents travel for chunks whose
-    hash repeats.  A chunk that very many documents share is combined before the
+    """Keep each passage only where it occurs first, by ``doc_id`` and place.
+
+    A passage is a run of one or more whole lines with at least ``PASSAGE`` characters,
+    not counting white space around lines.  Lines end at a line feed.  Every line that is
+    part of a passage found further ahead goes, if the bytes are equal and not just their
+    hash; so the first occurrence of any line stays.  Blank lines aren't compared and
+    share the fate of the line before them.  Returns ``doc_id, text`` (what is left,
+    perhaps nothing), ``lines`` (before) and ``removed_lines``.  Repeated rows of a
+    document are treated alike.
+
+    Only hashes are compared across the whole corpus; contents travel for runs whose
+    hash repeats.  A run that very many documents share is combined before the
     shuffle, and adaptive execution splits its join.
     """
     folder = run_folder(docs, "line-dedup")
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            rows = [
-                (doc_id, place, xxhash.xxh3_64_intdigest(chunk) - (1 << 63))
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-                for place, chunk in enumerate(_chunks(text))
-                if "\n" in chunk
-            ]
+            rows = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                lines, runs = _runs(text)
+                rows += [(doc_id, place, xxhash.xxh3_64_intdigest("\n".join(lines[a:b])) - (1 << 63)) for place, (a, b) in enumerate(runs)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "place", "hash"])
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, most=2 << 20):
             rows = []
             for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["places"].to_pylist()):
-                parts = _chunks(text)
-                rows += [(doc_id, place, parts[place]) for place in places]
+                lines, runs = _runs(text)
+                rows += [(doc_id, place, "\n".join(lines[slice(*runs[place])])) for place in places]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.string()))], ["doc_id", "place", "content"])
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             rows = []
             for doc_id, text, gone in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["gone"].to_pylist()):
-                lines, left = text.count("\n") + 1, text
-                if gone:
-                    parts, gone = _chunks(text), set(gone)
-                    left = "\n".join(part for place, part in enumerate(parts) if place not in gone)
-                    removed = sum(parts[place].count("\n") + 1 for place in gone)
-                rows.append((doc_id, left, lines, removed if gone else 0))
+                left, removed = _without(text, gone) if gone else (text, 0)
+                rows.append((doc_id, left, text.count("\n") + 1, removed))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["doc_id", "text", "lines", "removed_lines"])
 
     docs = identified(docs)

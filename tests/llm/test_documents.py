@@ -166,6 +166,33 @@ def test_repeated_lines_go_once(spark):
         assert [line for line in left if line not in passage] == own
 
 
+def test_short_passages_go_whole_and_nothing_else(spark):
+    rng = random.Random(9)
+    passages = [[sentence(rng, 60 // n) for _ in range(n)] for n in range(1, 6)]
+    firsts = ["\n".join([sentence(rng, 9), *p, sentence(rng, 9)]) for p in passages]
+    own = [[sentence(rng, 9), sentence(rng, 9)] for _ in passages]
+    texts = firsts + ["\n".join([a, *p, b]) for p, (a, b) in zip(passages, own)] + ["\n\n".join([a, *p, b]) for p, (a, b) in zip(passages, own)]
+    for _ in range(60):  # lines of a few characters, many of them equal
+        texts.append("\n".join(rng.choice(["", " ", "}", "end", "a b c d e f g h", "one line of thirty characters.", passages[2][1]]) for _ in range(rng.randint(1, 12))))
+
+    seen: set[tuple[str, ...]] = set()
+    expected = {}
+    for i, text in enumerate(texts):
+        lines = [line for line in text.split("\n") if line.strip()]
+        gone: set[int] = set()
+        for b in range(1, len(lines) + 1):
+            for a in range(b):
+                if sum(len(line.strip()) for line in lines[a:b]) >= 50:
+                    if tuple(lines[a:b]) in seen:
+                        gone.update(range(a, b))
+                    seen.add(tuple(lines[a:b]))
+        expected[i] = [line for k, line in enumerate(lines) if k not in gone]
+    found = {r["doc_id"]: r for r in line_dedup.remove_repeated(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)).collect()}
+    assert {i: [line for line in r["text"].split("\n") if line.strip()] for i, r in found.items()} == expected
+    for k, lines in enumerate(own):
+        assert found[k]["text"] == firsts[k] and found[5 + k]["text"] == "\n".join(lines) and found[5 + k]["removed_lines"] == k + 1
+
+
 def test_languages_and_quality_on_held_out_rows(spark):
     rng = random.Random(4)
     alphabets = {"one": "abcdefgh", "two": "éàmnopqr"}
