@@ -14,7 +14,7 @@ from fleetwatch.llm.tokens import chunks
 
 BUCKETS, ORDERS = 1 << 15, (2, 3, 4)
 UNKNOWN = "und"
-MAX_LANGUAGES = 64  # with BUCKETS, this bounds the broadcast matrix to 8 MB
+BLOCK = 64  # languages scored at once; with BUCKETS, this bounds a matrix to 8 MB
 # Below 128 everything but letters reads as a space.
 LETTERS = np.array([c if chr(c).isalpha() else 32 for c in range(128)], np.uint32)
 
@@ -43,59 +43,78 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Model:
-    """Languages and their log-probabilities: one row per bucket, the last one zero."""
+    """Languages and their log-probabilities in blocks of ``BLOCK`` languages: one row per bucket, the last one zero."""
 
     languages: list[str]
-    prior: np.ndarray
-    weights: np.ndarray
+    blocks: list[np.ndarray]
 
     def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the likeliest language of each text, and its probability."""
+        """Index of the likeliest language of each text, and its probability among all languages."""
         grams, starts = _grams(texts)
-        if not grams.shape[1]:
-            total = np.tile(self.prior, (len(texts), 1))
-        else:
-            starts = np.minimum(starts, grams.shape[1] - 1)  # an empty last text has no character of its own
-            total = self.prior + np.column_stack(
-                [np.add.reduceat(sum(weights[row] for row in grams), starts, dtype=np.float64) for weights in self.weights.T.copy()]
-            )
-        best = total.argmax(axis=1)
-        odds = np.exp(total - total.max(axis=1, keepdims=True))
-        return best, 1 / odds.sum(axis=1)
+        best, top, odds = np.zeros(len(texts), np.int64), np.full(len(texts), -np.inf), np.zeros(len(texts))
+        starts = np.minimum(starts, max(grams.shape[1] - 1, 0))  # an empty last text has no character of its own
+        for place, block in enumerate(self.blocks):
+            total = np.zeros((len(texts), block.shape[1]))
+            if grams.shape[1]:
+                for k, weights in enumerate(block.T.copy()):
+                    total[:, k] = np.add.reduceat(sum(weights[row] for row in grams), starts, dtype=np.float64)
+            highest = total.max(axis=1)
+            best = np.where(highest > top, place * BLOCK + total.argmax(axis=1), best)
+            ahead, top = top, np.maximum(top, highest)
+            odds = odds * np.exp(ahead - top) + np.exp(total - top[:, None]).sum(axis=1)
+        return best, 1 / odds
 
 
 def train(labelled: DataFrame, samples: int = 2000) -> Model:
-    """Learn from ``doc_id, text, lang``; rows without a language are ignored.
+    """Learn every language in ``doc_id, text, lang``; rows without a language are ignored.
 
     The model is fitted to about ``samples`` documents of each language, chosen by a
-    hash of their id, and knows the ``MAX_LANGUAGES`` most frequent languages.
+    hash of their id, or to all if there are fewer.  It takes 128 KB for each language.
     """
     labelled = labelled.where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    sizes = labelled.groupBy("lang").count().collect()
     languages = sorted(row["lang"] for row in sizes)
     if not languages:
-        return Model([], np.zeros(0), np.zeros((BUCKETS + 1, 0), np.float32))
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    chosen = F.lit(False)
-    for row in sizes:
-        chosen |= (F.col("lang") == row["lang"]) & (place < int(min(1.0, samples / row["count"]) * (1 << 20)))
+        return Model([], [])
+    limits = [(row["lang"], int(min(1.0, samples / row["count"]) * (1 << 20))) for row in sizes]
+    limits = labelled.sparkSession.createDataFrame(limits, "lang string, most int")
+    chosen = labelled.join(F.broadcast(limits), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("most"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros((len(languages), BUCKETS + 1), np.int64)
+        def row(lang: str, found: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"lang": pa.array([lang], pa.string()), "counts": pa.array([found.astype("<i4").tobytes()], pa.binary())})
+
+        current, found = None, np.zeros(BUCKETS + 1, np.int64)
         for batch in chunks(batches):
             by: dict[str, list[str]] = {}
             for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
                 by.setdefault(lang, []).append(text)
             for lang, texts in by.items():
-                found[languages.index(lang)] += np.bincount(_grams(texts)[0].ravel(), minlength=BUCKETS + 1)
-        yield pa.RecordBatch.from_pydict({"counts": pa.array([found.astype("<i4").tobytes()], pa.binary())})
-
-    parts = labelled.where(chosen).repartition(8).mapInArrow(count, "counts binary").collect()
-    counts = sum(np.frombuffer(row["counts"], "<i4").reshape(len(languages), -1) for row in parts)[:, :BUCKETS] + 0.5
-    weights = np.zeros((BUCKETS + 1, len(languages)), np.float32)
-    weights[:BUCKETS] = np.log(counts / counts.sum(axis=1, keepdims=True)).T
-    weights[:BUCKETS] -= weights[:BUCKETS].mean(axis=1, keepdims=True)  # only differences between languages count
-    return Model(languages, np.zeros(len(languages)), weights)
+                if lang != current:
+                    if current is not None:
+                        yield row(current, found)
+                    current, found = lang, np.zeros(BUCKETS + 1, np.int64)
+                found += np.bincount(_grams(texts)[0].ravel(), minlength=BUCKETS + 1)
+        if current is not None:
+            yield row(current, found)
+
+    # Few languages are dealt out in parts; of many, each is counted in one task, so that little comes back.
+    part = F.pmod(F.hash("doc_id"), F.lit(-(-8 // len(languages))))
+    dealt = chosen.select("text", "lang", part.alias("part")).repartition("lang", "part").sortWithinPartitions("lang")
+    counts: dict[str, np.ndarray] = {}
+    for row in dealt.select("text", "lang").mapInArrow(count, "lang string, counts binary").collect():
+        counts[row["lang"]] = counts.get(row["lang"], 0) + np.frombuffer(row["counts"], "<i4")[:BUCKETS]
+
+    blocks, mean = [], np.zeros((BUCKETS, 1))
+    for start in range(0, len(languages), BLOCK):
+        found = np.array([counts.pop(lang, np.zeros(BUCKETS)) for lang in languages[start : start + BLOCK]]) + 0.5
+        weights = np.log(found / found.sum(axis=1, keepdims=True)).T
+        mean += weights.sum(axis=1, keepdims=True) / len(languages)
+        blocks.append(np.zeros((BUCKETS + 1, len(found)), np.float32))
+        blocks[-1][:BUCKETS] = weights
+    for block in blocks:
+        block[:BUCKETS] -= mean  # only differences between languages count
+    return Model(languages, blocks)
 
 
 def classify(docs: DataFrame, model: Model) -> DataFrame:

@@ -213,6 +213,26 @@ def test_languages_and_quality_on_held_out_rows(spark):
     assert all(0 <= r["score"] <= 1 for r in quality.score(odd, rater).collect())
 
 
+def test_every_language_is_learned(spark):
+    rng = random.Random(6)
+    alphabets = {f"l{k:03}": "".join(chr(0x4E00 + 8 * k + j) for j in range(8)) for k in range(150)}
+    languages = [lang for k, lang in enumerate(alphabets) for _ in range(4 + k % 3)]
+    texts = [(i, sentence(rng, 30, alphabets[lang]), lang) for i, lang in enumerate(languages)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    model = language_id.train(docs.where("doc_id % 4 > 0"))
+    assert model.languages == sorted(alphabets)
+    found = {r["doc_id"]: r for r in language_id.predict(docs, model).collect()}
+    assert all(found[i]["lang_pred"] == lang and found[i]["score"] > 0.99 for i, _, lang in texts)
+    assert np.allclose(model.score([""])[1], 1 / 150)
+    mixed = [texts[0][1][:20] + texts[-1][1][:20], texts[300][1][:9]]
+    whole = np.hstack(model.blocks)
+    grams, starts = language_id._grams(mixed)
+    total = np.add.reduceat(whole[grams].sum(axis=0, dtype=np.float64), starts)
+    odds = np.exp(total - total.max(axis=1, keepdims=True))
+    best, scores = model.score(mixed)
+    assert best.tolist() == total.argmax(axis=1).tolist() and np.allclose(scores, 1 / odds.sum(axis=1), rtol=1e-4)
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, (rng.standard_normal(12) * (40 if i == 3 else 1)).tolist()) for i in range(400)] + [(400 + i, [0.5] * 12) for i in range(50)]
