@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from fleetwatch.llm.common import run_folder, running_total, stored
 
 
+PLACED = 10_000  # groups with more than this part of all rows get their shard one by one
+
+
 def _shard_of(place: Column, quotas: list[int]) -> Column:
     """The shard in whose quota a running number falls; one quota per shard."""
     ends, end = [], 0
@@ -19,6 +22,25 @@ def _shard_of(place: Column, quotas: list[int]) -> Column:
     return F.size(F.filter(F.array(*ends), lambda e: e <= place))
 
 
+def _place(groups: list[tuple[bytes, int]], room: list[int]) -> list[tuple[bytes, int, int, int]]:
+    """``link, since, until, shard`` for groups given as link and size; ``room`` shrinks accordingly.
+
+    The largest come first, each into the fullest shard that can hold it.  A group that
+    fits nowhere is spread over the shards with most room, by running number.
+    """
+    parts = []
+    for link, size in sorted(groups, key=lambda g: (-g[1], g[0])):
+        since = 0
+        while since < size:
+            fits = [s for s, r in enumerate(room) if r >= size - since]
+            goal = min(fits, key=room.__getitem__) if fits else max(range(len(room)), key=room.__getitem__)
+            until = min(size, since + room[goal])
+            parts.append((link, since, until, goal))
+            room[goal] -= until - since
+            since = until
+    return parts
+
+
 def _propagate(linked: DataFrame, quotas: list[int], rounds: int, folder: str) -> DataFrame:
     """Move documents to the shard where most of their neighbours are, while it has room.
 
@@ -50,11 +72,12 @@ def _propagate(linked: DataFrame, quotas: list[int], rounds: int, folder: str) -
 def shard(docs: DataFrame, shards: int = 40, slack: float = 0.1, rounds: int = 8) -> DataFrame:
     """Put every document into one of ``shards`` shards whose row counts differ by one at most.
 
-    Documents with equal texts are linked; a repeated row counts as a document of its own.  They start in runs of neighbours that
-    leave ``slack`` of each shard free, and balanced label propagation then brings
-    the groups together that a border has cut.  Documents without a link cut nothing
-    wherever they are, so they fill what is left of each shard exactly.  A group too
-    large for one shard is spread over as few as its quota allows.
+    Documents with equal texts are linked; a repeated row counts as a document of its own.
+    Large groups are placed first, whole wherever a shard has room for them.  Small groups
+    follow in runs of neighbours that leave ``slack`` of each shard free, and balanced label
+    propagation then brings those together that a border has cut, as far as there is room.
+    Documents without a link cut nothing wherever they are, so they fill what is left of
+    each shard exactly.  A group that fits no shard is spread over as few as possible.
 
     Returns ``doc_id, size`` (UTF-8 bytes of the text plus 16), ``text_crc32``,
     ``law`` ("rows"), ``shard``, ``slot`` (place in the shard from 0) and
@@ -74,8 +97,16 @@ def shard(docs: DataFrame, shards: int = 40, slack: float = 0.1, rounds: int = 8
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
     free = min(math.ceil(slack * (total // shards)), (total - linked_rows) // shards)
 
-    linked = running_total(rows.join(groups, "link", "left_semi"), [F.col("link"), F.col("doc_id")], F.lit(1), folder, "linked")
-    linked = stored(linked.withColumn("shard", _shard_of(F.col("before"), [q - free for q in quotas])).drop("before"), folder, "start")
+    room, least = list(quotas), total // PLACED
+    large = [(bytes(r["link"]), r["count"]) for r in groups.where(F.col("count") > least).collect()]
+    parts = F.broadcast(docs.sparkSession.createDataFrame(_place(large, room), "link binary, since bigint, until bigint, shard int"))
+    placed = running_total(rows.join(parts, "link", "left_semi"), [F.col("doc_id")], F.lit(1), folder, "large", group="link")
+    placed = placed.join(parts, "link").where("before >= since AND before < until").drop("before", "since", "until")
+
+    small = rows.join(groups.where(F.col("count") <= least), "link", "left_semi")
+    small = running_total(small, [F.col("link"), F.col("doc_id")], F.lit(1), folder, "small")
+    small = small.withColumn("shard", _shard_of(F.col("before"), [r - min(free, r) for r in room])).drop("before")
+    linked = stored(placed.unionByName(small), folder, "start")
     linked = _propagate(linked, quotas, rounds, folder)
 
     used = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}

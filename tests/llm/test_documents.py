@@ -166,6 +166,17 @@ def test_repeated_lines_go_once(spark):
         assert [line for line in left if line not in passage] == own
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    sizes = [80, 70, 60, 50, 50, 40, 30, 20]
+    rows = [(i, f"text {k}") for i, k in enumerate(k for k, size in enumerate(sizes) for _ in range(size))]
+    found = sharding.shard(spark.createDataFrame(rows, "doc_id bigint, text string"), shards=4).collect()
+    texts, shards = dict(rows), {}
+    for r in found:
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert len(found) == 400 and all(len(s) == 1 for s in shards.values())
+    assert sorted((r["shard"], r["slot"]) for r in found) == [(s, k) for s in range(4) for k in range(100)]
+
+
 def test_short_passages_go_whole_and_nothing_else(spark):
     rng = random.Random(9)
     passages = [[sentence(rng, 60 // n) for _ in range(n)] for n in range(1, 6)]
