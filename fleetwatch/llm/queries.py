@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwatch.llm import exact_dedup, language_id, line_dedup, mixing, near_duplicates, packing, quality, sharding, token_files, vector_search
+from fleetwatch.llm import (
+    chat_format,
+    exact_dedup,
+    hard_negatives,
+    language_id,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    packing,
+    periodic_runs,
+    quality,
+    sharding,
+    token_files,
+    vector_search,
+)
 from fleetwatch.llm.tokens import vocabulary
 from fleetwatch.session import configure, work_dir
 
@@ -76,3 +90,20 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the runs of lines that an earlier document has."""
     return line_dedup.remove_repeated(_table(spark, folder, "documents"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """The runs of every document and what is left of it without their repeats."""
+    return periodic_runs.summary(periodic_runs.collapse(docs))
+
+
+def formatted_chats(events: DataFrame) -> DataFrame:
+    """Write the conversations of an event log as training text and list what reading it back gives."""
+    path = work_dir(events.sparkSession, "chats")
+    chat_format.render(chat_format.messages(events)).write.parquet(path)
+    return chat_format.summary(chat_format.read_turns(events.sparkSession.read.parquet(path)))
+
+
+def training_negatives(vectors: DataFrame) -> DataFrame:
+    """Three hard negatives for each of the five nearest positives of every fiftieth vector."""
+    return hard_negatives.mine(vectors, vectors.where("vec_id % 50 = 0"), positives=5, negatives=3)
