@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 # Characters up to U+00FF: letters, digits and other numbers.  Their classes never change.
 LETTER, NUMBER = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
 # Where byte-level BPE vocabularies of this family cut a text before merging.
-PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^\s{LETTER}{NUMBER}]+|\s+")
+PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^\s{LETTER}{NUMBER}]+|\s+(?!\S)|\s+")
 BEYOND = re.compile("[^\x00-\xff]")
 # Texts with white space before a space, or with control characters, are encoded in one go.
 UNEVEN = r"[\s\v\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] |[\x00-\x08\x0e-\x1f]"

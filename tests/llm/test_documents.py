@@ -11,10 +11,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetwatch.llm import exact_dedup, language_id, line_dedup, mixing, near_duplicates, packing, quality, sharding, token_files, vector_search
-from fleetwatch.llm.tokens import vocabulary
+from fleetwatch.llm.tokens import Encoder, vocabulary
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, keep_id string, count int"
 
@@ -277,3 +278,26 @@ def test_pipeline_stages(spark, docs):
         table = spark.createDataFrame(result.collect(), result.schema)
         sizes.append(table.count())
     assert sizes[0] == 112 and sizes[1] < sizes[0] and sizes[2] < sizes[1] and sizes[4] > 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_token_ids_equal_the_tokenizer(name):
+    """Random texts of blanks, line ends, no-break spaces, special tokens and letters."""
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(vocabulary(name))
+    plain.encode_special_tokens = True  # their strings in a text are ordinary text
+    draw = random.Random(2)
+    parts = ["a", "Bc", "é", "中", "1", "²", ".", "'s", "_", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "　", "\x1c", "<|endoftext|>", "\U0001f600"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(6000)] + ["one\n\ntwo", "one \xa0two", "\n\n", ""]
+    ids, counts = Encoder(vocabulary(name)).encode(pa.array(texts))
+    want = [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    assert counts.tolist() == [len(w) for w in want]
+    assert ids.tolist() == [i for w in want for i in w]
+
+
+def test_rows_that_share_an_id_are_all_found(spark):
+    rows = [(0, [1.0, 0.0], 1), (1, [0.1, 0.0], 1), (1, [0.9, 0.0], 1), (1, [0.9, 0.0], 1), (2, [0.5, 0.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = vector_search.search(table, table.where("vec_id = 0"), k=3).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(1, 230 * 256), (2, 128 * 256), (1, 25 * 256)]
