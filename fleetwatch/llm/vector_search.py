@@ -108,7 +108,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both sides have ``vec_id, embedding``; a component x counts as ``floor(256 * x)``.
     Vectors that are null or hold a null, infinite or undefined component take no part,
     and a query doesn't find its own ``vec_id``.  Shorter vectors count as ending in
-    zeros.  Returns ``query_id, rank, vec_id, score``.
+    zeros.  Identical rows count once; if different rows share an id, all can be found,
+    and the smallest of them is the query.  Returns ``query_id, rank, vec_id, score``.
 
     Blocks of vectors meet blocks of queries; each meeting returns ``k`` rows a query,
     so what is merged at the end doesn't depend on how many vectors are alike.
@@ -122,8 +123,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             "vec_id", F.transform(x, lambda v: F.floor(v * 256).cast("long")).alias("v")
         )
 
-    rows = stored(whole(vectors).dropDuplicates(["vec_id"]), folder, "vectors")
-    asked = stored(whole(queries).dropDuplicates(["vec_id"]), folder, "queries")
+    rows = stored(whole(vectors).distinct(), folder, "vectors")
+    asked = stored(whole(queries).groupBy("vec_id").agg(F.min("v").alias("v")), folder, "queries")
     total, width = rows.agg(F.count("*"), F.max(F.size("v"))).first()
     questions, asked_width = asked.agg(F.count("*"), F.max(F.size("v"))).first()
     width = max(width or 0, asked_width or 0)
