@@ -8,13 +8,28 @@ dashboards use.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwatch.functions import cipher
 from fleetwatch.operators import detectors as det
-from fleetwatch.operators import explain, governance, ledger, metrics, performance, registry, reports, scoring, telemetry
-from fleetwatch.operators import warehouse
+from fleetwatch.operators import (
+    blocking,
+    explain,
+    governance,
+    history,
+    ledger,
+    metrics,
+    performance,
+    registry,
+    reports,
+    rule_changes,
+    scoring,
+    telemetry,
+    warehouse,
+)
 from fleetwatch.plans.fleet_scan import ALERT_COLUMNS, run_fleet_scan
 from fleetwatch.plans.fleet_scan import critical_alerts as fleet_alerts
 from fleetwatch.plans.publish import mark_published, new_version, publish
@@ -42,6 +57,10 @@ def blocking_pairs(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.blocking_pairs(Tables(spark, root).pg_activity)
 
 
+def root_blockers(spark: SparkSession, root: str) -> DataFrame:
+    return blocking.root_blockers(Tables(spark, root).pg_activity)
+
+
 def slow_queries(spark: SparkSession, root: str) -> DataFrame:
     return telemetry.slow_queries(Tables(spark, root).pg_statements)
 
@@ -460,6 +479,68 @@ def validate_connections(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/_quarantine")
 
 
+def purge_resolved_issues(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2026, 2, 1)) -> DataFrame:
+    """Delete issues resolved before ``cutoff`` (UTC); the next versions of all three tables are published together."""
+    t = Tables(spark, root)
+    nxt, touched = registry.purge_resolved_issues(t.detected_issues, t.remediation_actions, t.plan_captures, cutoff)
+    version = publish(spark, work_dir(spark, "purge"), {**nxt, "_touched": touched})
+    return spark.read.parquet(f"{version}/_touched")
+
+
+def apply_rule_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the logged rule changes; rules, action log, audit rows and refusals are published together."""
+    t = Tables(spark, root)
+    folder = work_dir(spark, "rule_changes")
+    rule_changes.replay(t.remediation_rules, t.remediation_requests).write.parquet(f"{folder}/replayed")
+    parts = rule_changes.outcomes(t.remediation_rules, t.remediation_actions, spark.read.parquet(f"{folder}/replayed"))
+    version = publish(spark, folder, parts)
+    return spark.read.parquet(f"{version}/remediation_rules")
+
+
+# ---------------------------------------------------------------- access
+
+
+def role_inventory(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return governance.role_inventory(governance.current_access(t.pg_roles, t.pg_roles))
+
+
+def grant_inventory(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return governance.grant_inventory(governance.current_access(t.pg_roles, t.pg_table_grants))
+
+
+def policy_inventory(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return governance.policy_inventory(governance.current_access(t.pg_roles, t.pg_policies))
+
+
+def audit_access_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Find what changed between access snapshots; the changes and their audit rows are published together."""
+    t = Tables(spark, root)
+    folder = work_dir(spark, "access")
+    history.access_changes(t.pg_roles, t.pg_table_grants, t.pg_policies).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    version = publish(spark, folder, {"changes": found.drop("old_data", "new_data"), "audit_log": history.access_audit(found)})
+    return spark.read.parquet(f"{version}/changes")
+
+
+# ---------------------------------------------------------------- history
+
+
+def statement_workload(spark: SparkSession, root: str) -> DataFrame:
+    return history.statement_workload(Tables(spark, root).pg_statements)
+
+
+def unused_indexes(spark: SparkSession, root: str) -> DataFrame:
+    return history.unused_indexes(Tables(spark, root).pg_table_stats)
+
+
+def fix_durability(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return history.fix_durability(t.remediation_actions, t.detected_issues)
+
+
 # ---------------------------------------------------------------- landing and backups
 
 
@@ -594,10 +675,10 @@ def login_bursts(spark: SparkSession, root: str, slices: list[DataFrame] | None
     order doesn't change the result.
     """
     base = work_dir(spark, "login_bursts")
-    landing, attempts = f"{base}/landing", f"{base}/attempts"
+    landing, changes = f"{base}/landing", f"{base}/changes"
     _arrive(
         slices if slices is not None else _time_slices(Tables(spark, root).api_requests, "ts", 4),
         landing,
-        lambda: events.start_login_attempts(spark, landing, attempts, f"{base}/checkpoint", trigger={"availableNow": True}),
+        lambda: events.start_login_bursts(spark, landing, changes, f"{base}/checkpoint", trigger={"availableNow": True}),
     )
-    return events.login_bursts(spark, attempts)
+    return events.login_bursts(spark, changes)

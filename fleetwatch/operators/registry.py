@@ -8,6 +8,7 @@ with very many probes sends one partial row per partition.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -268,6 +269,26 @@ def delete_issues(
     return nxt, counts
 
 
+def purge_resolved_issues(
+    issues: DataFrame, actions: DataFrame, plans: DataFrame, cutoff: dt.datetime
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Delete issues resolved before ``cutoff`` with their actions; plan captures stay, without the issue.
+
+    Returns the next versions of the three tables and one row (``table_name, row_id, change``)
+    for each row that is deleted or detached.  A second run with the same cutoff finds none.
+    """
+    old = issues.where(F.col("is_resolved") & (F.col("resolved_at") < F.lit(cutoff))).select("id")
+    nxt, _ = delete_issues(issues, actions, plans, old)
+    gone = old.select(F.col("id").alias("issue_id"))
+
+    def touched(df: DataFrame, name: str, key: str, change: str) -> DataFrame:
+        return df.select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), F.lit(change).alias("change"))
+
+    rows = touched(old, "detected_issues", "id", "deleted")
+    rows = rows.unionByName(touched(actions.join(gone, "issue_id", "left_semi"), "remediation_actions", "id", "deleted"))
+    return nxt, rows.unionByName(touched(plans.join(gone, "issue_id", "left_semi"), "plan_captures", "capture_id", "detached"))
+
+
 def delete_rules(rules: DataFrame, actions: DataFrame, ids: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Delete rules (``ids``: column ``id``); the actions they logged stay, with a null rule_id."""
     gone = ids.select(F.col("id").alias("rule_id")).distinct()
@@ -320,3 +341,10 @@ UNION ALL
 SELECT 'plan_captures', (SELECT count(*) FROM plan_captures WHERE connection_id IN (SELECT id FROM gone)),
        (SELECT count(*) FROM plan_captures WHERE connection_id NOT IN (SELECT id FROM gone) AND issue_id IN (SELECT id FROM gi))
 """
+
+PURGE_RESOLVED_ISSUES_SQL = """
+WITH gone AS (SELECT id FROM detected_issues WHERE is_resolved AND resolved_at < TIMESTAMP '2026-02-01 00:00:00')
+SELECT 'detected_issues' AS table_name, id AS row_id, 'deleted' AS change FROM gone
+UNION ALL SELECT 'remediation_actions', id, 'deleted' FROM remediation_actions WHERE issue_id IN (SELECT id FROM gone)
+UNION ALL SELECT 'plan_captures', capture_id, 'detached' FROM plan_captures WHERE issue_id IN (SELECT id FROM gone)
+"""

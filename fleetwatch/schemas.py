@@ -106,7 +106,26 @@ REMEDIATION_REQUESTS = _schema(
     ("action_sql_template", S), ("action_description", S), ("mode", S), ("is_active", B),
 )
 
+# Access snapshots: who may do what in a PostgreSQL database, collected at times of their own.
+PG_ROLES = _schema(
+    ("connection_id", S), ("snapshot_ts", T), ("rolname", S), ("rolcanlogin", B), ("rolsuper", B), ("rolcreatedb", B),
+    ("rolcreaterole", B), ("rolvaliduntil", T),
+)
+
+PG_TABLE_GRANTS = _schema(
+    ("connection_id", S), ("snapshot_ts", T), ("grantee", S), ("table_schema", S), ("table_name", S), ("privilege_type", S),
+    ("is_grantable", S),
+)
+
+PG_POLICIES = _schema(
+    ("connection_id", S), ("snapshot_ts", T), ("schemaname", S), ("tablename", S), ("policyname", S), ("permissive", S),
+    ("roles", ArrayType(S, True)), ("cmd", S), ("qual", S), ("with_check", S),
+)
+
 TABLES: dict[str, StructType] = {
+    "pg_roles": PG_ROLES,
+    "pg_table_grants": PG_TABLE_GRANTS,
+    "pg_policies": PG_POLICIES,
     "remediation_requests": REMEDIATION_REQUESTS,
     "db_connections": DB_CONNECTIONS,
     "scan_snapshots": SCAN_SNAPSHOTS,

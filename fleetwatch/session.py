@@ -18,7 +18,8 @@ def configure(spark: SparkSession) -> SparkSession:
     UTC, so the session zone is fixed to UTC.  Adaptive execution re-plans joins
     and coalesces small shuffle partitions at run time, and splits skewed join
     partitions (one hot connection can hold a large share of the snapshots).  JSON
-    objects may repeat a key; the last value counts.
+    objects may repeat a key; the last value counts.  Streams keep their state in RocksDB,
+    on disk and not on the heap.
     """
     conf = spark.conf
     conf.set("spark.sql.session.timeZone", "UTC")
@@ -26,6 +27,10 @@ def configure(spark: SparkSession) -> SparkSession:
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
     return spark
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetwatch import jobs, work_dir
 from fleetwatch.operators import ledger, registry, warehouse
 from fleetwatch.operators.telemetry import row_fingerprint
+from fleetwatch.schemas import API_REQUESTS
 from fleetwatch.sources import backup, ingest
 from fleetwatch.sources.tables import Tables, read_if_present
 from fleetwatch.streaming import events, fleet
@@ -371,3 +372,17 @@ def test_star_refresh_replaces_changed_facts_only(spark, tiny):
     _, a = spark_rows(warehouse.star_incidents(star))
     _, b = spark_rows(inc_later.select(*warehouse.INCIDENT_COLUMNS))
     assert a == b
+
+
+def test_login_bursts_follow_late_attempts(spark):
+    """Made-up attempts without a pause: late ones move the windows of all after them, in every later micro-batch."""
+    t0 = dt.datetime(2026, 3, 1, 22, 58)
+    rows = [(i, ["a", "b", "c"][i % 3], t0 + dt.timedelta(seconds=(i // 3) * [7, 25, 299][i % 3])) for i in range(900)]
+    requests = spark.createDataFrame(
+        [(i, ts, f"{key}, proxy", "POST", "/api/auth", None, None, None) for i, key, ts in rows], API_REQUESTS
+    )
+    # the first attempts come last; some requests are delivered twice
+    slices = [requests.where(F.col("request_id").between(*span)) for span in ((600, 899), (300, 640), (20, 299), (0, 30))]
+    _, got = spark_rows(jobs.login_bursts(spark, "", slices))
+    _, want = spark_rows(events.flag_bursts(spark.createDataFrame(rows, events.ATTEMPT_SCHEMA)).select("request_id", "client_key", "ts", "window_start", "attempt_no"))
+    assert got == want and len(want) > 300
