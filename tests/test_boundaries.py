@@ -306,6 +306,13 @@ def test_match_auto_rules_takes_oldest_active_auto_rule(spark):
     assert got == [("table_bloat:s.t", "r1")]
 
 
+# The columns of scan findings that the ledger reads.
+FOUND = (
+    "connection_id string, snapshot_ts timestamp, fingerprint string, issue_type string, severity string, title string, finding_no int, "
+    "description string, affected string"
+)
+
+
 def test_reconcile_runs_and_skipped_sources(spark):
     """Scans 1-5; the fingerprint is seen at 1, 2, 4; scan 3 did not read its source, scan 5 did."""
     ts = [T0 + dt.timedelta(minutes=i) for i in range(6)]
@@ -317,21 +324,41 @@ def test_reconcile_runs_and_skipped_sources(spark):
     )
     fp = "long_transaction:7"
     findings = spark.createDataFrame(
-        [(CID, t, fp, "long_transaction", "warning", "t", 1) for t in (ts[1], ts[2], ts[4])],
-        "connection_id string, snapshot_ts timestamp, fingerprint string, issue_type string, severity string, title string, finding_no int",
+        [(CID, t, fp, "long_transaction", "warning", "t", 1, f"seen at {t}", "PID 7") for t in (ts[1], ts[2], ts[4])],
+        FOUND,
     )
     issues = table(spark, "detected_issues", [])
     out = ledger.reconcile(scans, findings, issues).collect()
     got = sorted((r["first_detected_at"], r["detected_at"], r["is_resolved"], r["resolved_at"]) for r in out)
     # scans 1, 2 and 4 are consecutive among scans that read 'activity': one issue, resolved at scan 5
     assert got == [(ts[1], ts[4], True, ts[5])]
+    issue, = ledger.next_ledger(issues, ledger.reconcile(scans, findings, issues)).collect()
+    assert (issue["description"], issue["affected_table"]) == (f"seen at {ts[4]}", "PID 7")
+
+
+def test_scans_before_an_open_issue_do_not_count_for_it(spark):
+    """An issue detected at scan 3 is open; scans 1 to 3 can neither resolve nor reopen it, scan 5 resolves it."""
+    ts = [T0 + dt.timedelta(days=i) for i in range(6)]
+    scans = spark.createDataFrame([(CID, t, "postgresql", ["activity"]) for t in ts[1:]],
+                                  "connection_id string, snapshot_ts timestamp, engine string, sources_read array<string>")
+    findings = spark.createDataFrame([(CID, t, "long_transaction:7", "long_transaction", "high", "new", 1, "d", "PID 7") for t in (ts[1], ts[4])], FOUND)
+    open_issue = {"id": "i", "connection_id": CID, "issue_type": "long_transaction", "severity": "warning", "title": "old", "description": "x",
+                  "affected_table": "kept", "is_resolved": False, "source": "scan", "fingerprint": "long_transaction:7", "detected_at": ts[3]}
+    issues = table(spark, "detected_issues", [open_issue])
+    changes = ledger.reconcile(scans, findings, issues)
+    got = [(r["id"], r["title"], r["first_detected_at"], r["detected_at"], r["resolved_at"]) for r in changes.collect()]
+    assert got == [("i", "new", ts[3], ts[4], ts[5])]
+    issue, = ledger.next_ledger(issues, changes).collect()
+    assert (issue["description"], issue["affected_table"]) == ("d", "kept")
+    later = table(spark, "detected_issues", [open_issue | {"detected_at": ts[5]}])
+    assert ledger.reconcile(scans, findings, later).count() == 0
 
 
 def test_reconcile_resolves_open_issue_absent_from_next_scan(spark):
     ts = T0 + dt.timedelta(hours=1)
     scans = spark.createDataFrame([(CID, ts, "postgresql", ["table_stats"])],
                                   "connection_id string, snapshot_ts timestamp, engine string, sources_read array<string>")
-    findings = spark.createDataFrame([], "connection_id string, snapshot_ts timestamp, fingerprint string, issue_type string, severity string, title string, finding_no int")
+    findings = spark.createDataFrame([], FOUND)
     issues = table(spark, "detected_issues", [
         {"id": "open1", "connection_id": CID, "issue_type": "table_bloat", "severity": "high", "title": "t",
          "is_resolved": False, "source": "scan", "fingerprint": "table_bloat:s.t", "detected_at": T0},

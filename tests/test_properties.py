@@ -224,6 +224,7 @@ def _brute_force_ledger(scans, findings, open_issues, sources):
             "first": i["detected_at"], "last": i["detected_at"], "severity": i["severity"], "title": i["title"],
             "issue_type": i["issue_type"], "touched": False,
         }
+    counts_after = {k: i["last"] for k, i in open_now.items()}  # scans up to then don't count for an open ledger issue
     engine = {s["connection_id"]: s["engine"] for s in scans}
     out = []
     for s in sorted(scans, key=lambda r: (r["connection_id"], r["snapshot_ts"])):
@@ -232,14 +233,14 @@ def _brute_force_ledger(scans, findings, open_issues, sources):
         for f in sorted(by_scan[(cid, ts)], key=lambda r: r["finding_no"]):
             seen[f["fingerprint"]] = f
         for fp, f in seen.items():
-            if sources.get((engine[cid], f["issue_type"])) not in read:
+            if sources.get((engine[cid], f["issue_type"])) not in read or ts <= counts_after.get((cid, fp), dt.datetime.min):
                 continue
             cur = open_now.get((cid, fp))
             if cur is None:
                 cur = open_now[(cid, fp)] = {"first": ts, "issue_type": f["issue_type"]}
             cur.update(last=ts, severity=f["severity"], title=f["title"], issue_type=f["issue_type"], touched=True)
         for (c, fp), cur in list(open_now.items()):
-            if c != cid or fp in seen or sources.get((engine.get(c), cur["issue_type"])) not in read:
+            if c != cid or fp in seen or ts <= counts_after.get((c, fp), dt.datetime.min) or sources.get((engine.get(c), cur["issue_type"])) not in read:
                 continue
             out.append((c, fp, cur["severity"], cur["title"], cur["first"], cur["last"], True, ts))
             del open_now[(c, fp)]
