@@ -9,9 +9,11 @@ dashboards use.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetwatch.functions import cipher
 from fleetwatch.operators import detectors as det
@@ -31,7 +33,6 @@ from fleetwatch.operators import (
     warehouse,
 )
 from fleetwatch.plans.fleet_scan import ALERT_COLUMNS, run_fleet_scan
-from fleetwatch.plans.fleet_scan import critical_alerts as fleet_alerts
 from fleetwatch.plans.publish import mark_published, new_version, publish
 from fleetwatch.session import work_dir
 from fleetwatch.sources import backup, ingest, validate
@@ -599,13 +600,24 @@ def _arrive(slices: list[DataFrame], landing: str, start, legs: int = 2) -> None
         q.awaitTermination()
 
 
-def _run_fleet_stream(spark: SparkSession, root: str) -> fleet.FleetScanStream:
+def _run_fleet_stream(
+    spark: SparkSession, root: str, then: Callable[[fleet.FleetScanStream], StreamingQuery] | None = None
+) -> fleet.FleetScanStream:
+    """Scan the arriving snapshots; ``then`` starts a stream over the results after each installment."""
     t = Tables(spark, root)
     base = work_dir(spark, "fleet_stream")
     stream = fleet.FleetScanStream(spark, t.db_connections, t.detected_issues, t.remediation_rules, f"{base}/out")
     slices = bundles.bundle_slices(_snapshot_tables(t), parts=4)
     landing, ckpt = f"{base}/landing", f"{base}/checkpoint"
-    _arrive(slices, landing, lambda: stream.start(landing, ckpt, trigger={"availableNow": True}))
+
+    def start() -> StreamingQuery:
+        scan = stream.start(landing, ckpt, trigger={"availableNow": True})
+        if then is None:
+            return scan
+        scan.awaitTermination()
+        return then(stream)
+
+    _arrive(slices, landing, start)
     return stream
 
 
@@ -636,22 +648,16 @@ def _time_slices(df: DataFrame, ts: str, parts: int) -> list[DataFrame]:
 
 
 def _run_event_feed(spark: SparkSession, root: str) -> str:
-    """Land the remediation actions and the fleet's critical scan alerts in time order and stream both into the feed."""
-    t = Tables(spark, root)
-    _, findings = _scans_and_findings(t)
+    """Stream the arriving remediation actions and the alerts of the streamed fleet scan into one feed."""
     base = work_dir(spark, "event_feed")
-    fleet_alerts(findings).write.parquet(f"{base}/alerts")
-    feed = f"{base}/feed"
-    actions_landing, alerts_landing = f"{base}/actions_landing", f"{base}/alerts_landing"
+    feed, landing = f"{base}/feed", f"{base}/actions_landing"
     _arrive(
-        _time_slices(t.remediation_actions, "applied_at", 4),
-        actions_landing,
-        lambda: events.start_action_feed(spark, actions_landing, feed, f"{base}/ckpt_actions", trigger={"availableNow": True}),
+        _time_slices(Tables(spark, root).remediation_actions, "applied_at", 4),
+        landing,
+        lambda: events.start_action_feed(spark, landing, feed, f"{base}/ckpt_actions", trigger={"availableNow": True}),
     )
-    _arrive(
-        _time_slices(spark.read.parquet(f"{base}/alerts"), "event_time", 2),
-        alerts_landing,
-        lambda: events.start_alert_feed(spark, alerts_landing, feed, f"{base}/ckpt_alerts", trigger={"availableNow": True}),
+    _run_fleet_stream(
+        spark, root, lambda scan: events.start_alert_feed(spark, f"{scan.out}/alerts", feed, f"{base}/ckpt_alerts", trigger={"availableNow": True})
     )
     return feed
 

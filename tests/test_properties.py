@@ -387,3 +387,32 @@ def test_login_bursts_follow_late_attempts(spark):
     _, got = spark_rows(jobs.login_bursts(spark, "", slices))
     _, want = spark_rows(events.flag_bursts(spark.createDataFrame(rows, events.ATTEMPT_SCHEMA)).select("request_id", "client_key", "ts", "window_start", "attempt_no"))
     assert got == want and len(want) > 300
+
+
+def test_alerts_of_a_repeated_micro_batch_enter_the_feed_once(spark, tmp_path):
+    """Made-up alerts; the fleet scan writes those of its second micro-batch again after a failure."""
+    alerts, feed = f"{tmp_path}/alerts", f"{tmp_path}/feed"
+
+    def alert(day: int) -> tuple:
+        ts = dt.datetime(2026, 3, day)
+        return "scan", "c", ts, 2, ts
+
+    def write(epoch: int, *days: int) -> None:
+        schema = "type string, connection_id string, snapshot_ts timestamp, critical_count bigint, event_time timestamp"
+        spark.createDataFrame([alert(d) for d in days], schema).write.mode("overwrite").parquet(f"{alerts}/epoch={epoch}")
+
+    def run() -> list[int]:
+        events.start_alert_feed(spark, alerts, feed, f"{tmp_path}/checkpoint", {"availableNow": True}).awaitTermination()
+        return sorted(r.event_time.day for r in spark.read.schema(events.FEED_SCHEMA).parquet(f"{feed}/alerts").collect())
+
+    write(0, 20)
+    write(1, 21, 22)
+    assert run() == [20, 21, 22]
+    write(1, 21, 22)
+    write(2, 3, 23)  # one of them comes late
+    assert run() == [3, 20, 21, 22, 23]
+
+
+def test_payload_with_trailing_text_is_malformed(spark):
+    rows = [("scan", str(i), dt.datetime(2026, 3, 1), p) for i, p in enumerate(['{"a":1}', '{"a":1} trailing', "", None, "[1]"])]
+    assert sorted(r.source_id for r in events.displayable(spark.createDataFrame(rows, events.FEED_SCHEMA)).collect()) == ["0", "4"]
