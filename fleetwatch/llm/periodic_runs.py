@@ -21,6 +21,7 @@ from fleetwatch.llm.common import identified
 from fleetwatch.llm.tokens import chunks
 
 COPIES, WORDS = 4, 6  # a run has at least this many copies and words
+TEXT = 4 << 20  # bytes of text worked on at a time
 RUN = "struct<start: bigint, length: bigint, period: bigint>"
 
 
@@ -202,12 +203,12 @@ def collapse(docs: DataFrame) -> DataFrame:
     of all maximal runs of at least four copies and six words, by start and period.
     Of each run the first copy stays; words are joined by one space.  A null text is
     an empty one and has no runs.  Rows are handled one by one, so a repeated id gives
-    as many rows.  Documents never leave their task, and about 12 MB of text are
+    as many rows.  Documents never leave their task, and about 4 MB of text are
     worked on at a time, or one document if it is longer.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in chunks(batches, most=TEXT):
             runs, text = _collapse(batch["text"])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], runs, text], ["doc_id", "runs", "text"])
 

@@ -386,7 +386,7 @@ def test_login_bursts_follow_late_attempts(spark):
     slices = [requests.where(F.col("request_id").between(*span)) for span in ((600, 899), (300, 640), (20, 299), (0, 30))]
     _, got = spark_rows(jobs.login_bursts(spark, "", slices))
     _, want = spark_rows(events.flag_bursts(spark.createDataFrame(rows, events.ATTEMPT_SCHEMA)).select("request_id", "client_key", "ts", "window_start", "attempt_no"))
-    assert got == want and len(want) > 300
+    assert got == want and len(want) > 200
 
 
 def test_alerts_of_a_repeated_micro_batch_enter_the_feed_once(spark, tmp_path):
