@@ -51,11 +51,13 @@ def ingest_table(spark: SparkSession, landing: str, out: str, table: str) -> Dat
     """Ingest one landed snapshot table; returns its per-date report rows."""
     raw = read_table(spark, landing, table).withColumn("_reason", invalid_reason(table))
     raw = raw.withColumn("snapshot_date", F.to_date("snapshot_ts"))
-    bad = raw.filter(F.col("_reason").isNotNull())
-    bad.select(F.lit(table).alias("table_name"), F.col("_reason").alias("reason"), *TABLES[table].names).write.mode(
-        "append"
-    ).parquet(f"{out.rstrip('/')}/_quarantine/{table}")
     cols = TABLES[table].names
+    bad = raw.filter(F.col("_reason").isNotNull()).select(F.lit(table).alias("table_name"), F.col("_reason").alias("reason"), *cols)
+    quarantine = f"{out.rstrip('/')}/_quarantine/{table}"
+    known = read_if_present(spark, quarantine, bad.schema)
+    if known is not None:  # rows that an earlier run put aside stay there once
+        bad = bad.withColumn("_row", row_fingerprint(bad)).join(known.select(row_fingerprint(known).alias("_row")), "_row", "left_anti").drop("_row")
+    bad.write.mode("append").parquet(quarantine)
     valid = raw.filter(F.col("_reason").isNull()).select(*cols, "snapshot_date")
     target = f"{out.rstrip('/')}/{table}"
     keyed = valid.select("*", row_fingerprint(valid.select(*cols)).alias("_row"))
@@ -87,7 +89,7 @@ def ingest_snapshots(spark: SparkSession, landing: str, out: str | None = None)
     """Ingest all six snapshot tables from ``landing`` into ``out``; returns the report.
 
     ``out`` defaults to a fresh folder below the session's checkpoint folder.
-    Running it again over the same landing folder writes no new rows.
+    Running it again over the same landing folder writes no new rows, nor puts any aside again.
     """
     configure(spark)
     out = out or work_dir(spark, "snapshots")

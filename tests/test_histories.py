@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleetwatch import jobs
 from fleetwatch.operators import blocking, history, registry, rule_changes
 from fleetwatch.schemas import DETECTED_ISSUES, PG_ACTIVITY, PG_STATEMENTS, PG_TABLE_STATS, REMEDIATION_ACTIONS, REMEDIATION_REQUESTS, REMEDIATION_RULES
+from fleetwatch.sources import ingest
 from fleetwatch.sources.tables import Tables
 
 T0 = dt.datetime(2026, 3, 1, 12)
@@ -208,3 +209,14 @@ def test_a_fix_holds_until_the_next_detection(spark):
     assert [(r.action_id, r.recurred_at, r.held_seconds) for r in got] == [
         ("a5", at(10), 300), ("a10", at(20), 600), ("a19.999", at(20), 0), ("a20", None, None),
     ]
+
+
+def test_a_second_ingest_puts_no_row_aside_again(spark, tmp_path):
+    # made-up rows: one valid, two invalid and alike, one without a connection
+    rows = [{"connection_id": "c", "snapshot_ts": at(0), "queryid": n, "query": "q", "calls": calls} for n, calls in ((1, 5), (2, -1), (2, -1))]
+    table(spark, PG_STATEMENTS, [*rows, {"snapshot_ts": at(0), "calls": 1}]).write.parquet(f"{tmp_path}/landing/pg_statements.parquet")
+    counts = []
+    for _ in range(2):
+        report, = ingest.ingest_table(spark, f"{tmp_path}/landing", f"{tmp_path}/out", "pg_statements").collect()
+        counts.append((report.rows_quarantined, report.rows_written, spark.read.parquet(f"{tmp_path}/out/_quarantine/pg_statements").count()))
+    assert counts == [(3, 1, 3), (3, 0, 3)]
