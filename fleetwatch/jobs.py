@@ -382,7 +382,8 @@ def ingest_plan_captures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_plans(spark: SparkSession, root: str) -> DataFrame:
-    return explain.recent_plans(_plans(spark, root))
+    newest = explain.first_captures(Tables(spark, root).plan_captures, 100)
+    return explain.recent_plans(explain.plans_table(newest))
 
 
 def seq_scan_plans(spark: SparkSession, root: str) -> DataFrame:
@@ -390,12 +391,12 @@ def seq_scan_plans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def issue_plans(spark: SparkSession, root: str, issue_id: str | None = None) -> DataFrame:
-    """Plans of one issue; by default the issue of the most recent capture that names one."""
-    plans = _plans(spark, root)
+    """Plans of one issue; by default the issue of the most recent parsable capture that names one."""
+    captures = Tables(spark, root).plan_captures.where(F.col("issue_id").isNotNull())
     if issue_id is None:
-        p = plans.filter(F.col("issue_id").isNotNull())
-        issue_id = p.select(F.max_by("issue_id", F.struct("captured_at", "capture_id"))).scalar()
-    return explain.issue_plans(plans, issue_id)
+        parsable = captures.where(explain.parse_json(F.col("plan_json")).isNotNull())
+        issue_id = parsable.select(F.max_by("issue_id", F.struct("captured_at", "capture_id"))).scalar()
+    return explain.issue_plans(explain.plans_table(captures.where(F.col("issue_id") == issue_id)), issue_id)
 
 
 DEFAULT_PLAN_PATTERN = [{"Plan": {"Node Type": "Seq Scan"}}]
@@ -403,11 +404,13 @@ DEFAULT_PLAN_PATTERN = [{"Plan": {"Node Type": "Seq Scan"}}]
 
 def search_plans(spark: SparkSession, root: str) -> DataFrame:
     """Plans whose root operation is a sequential scan, found by JSON containment."""
-    return explain.search_plans(_plans(spark, root), DEFAULT_PLAN_PATTERN)
+    found = explain.first_captures(Tables(spark, root).plan_captures, 50, DEFAULT_PLAN_PATTERN)
+    return explain.search_plans(explain.plans_table(found))
 
 
 def large_seq_scans(spark: SparkSession, root: str) -> DataFrame:
-    return explain.large_seq_scans(_plans(spark, root))
+    found = explain.first_captures(Tables(spark, root).plan_captures, 50, min_rows=10000)
+    return explain.large_seq_scans(explain.plans_table(found))
 
 
 def plan_diff(spark: SparkSession, root: str) -> DataFrame:
