@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from fleetwatch.llm.tokens import chunks
+from fleetwatch.llm.tokens import chunks, encoder
 
 BUCKETS, ORDERS = 1 << 15, (2, 3, 4)
 UNKNOWN = "und"
@@ -124,21 +125,25 @@ def classify(docs: DataFrame, model: Model) -> DataFrame:
     one is ``und`` with score 0; so is every text if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    text = F.coalesce("text", F.lit(""))
-    readable = text.rlike(r"\p{L}") & F.lit(bool(model.languages))
+    rows = docs.where(F.col("doc_id").isNotNull())
+    readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.languages))
+    shape = rows.select(F.struct("*").alias("row"), readable.alias("readable"))
+    place = rows.columns.index("text")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, most=2 << 20):
-            known = batch["readable"].to_numpy(zero_copy_only=False)
-            languages, scores = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
-            if known.any():
-                best, scores[known] = shared.value.score(batch["text"].filter(batch["readable"]).to_pylist())
-                languages[known] = np.array(shared.value.languages, object)[best]
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(languages, pa.string()), pa.array(scores)], ["row", "lang_pred", "score"])
-
-    rows = docs.where(F.col("doc_id").isNotNull())
-    shape = rows.select(F.struct("*").alias("row"), text.alias("text"), readable.alias("readable"))
-    return shape.mapInArrow(label, f"row {shape.schema['row'].dataType.simpleString()}, lang_pred string, score double")
+        encoder.cache_clear()  # a worker that tokenized before gives that memory back
+        for whole in batches:
+            # The row holds the text already; it isn't sent a second time.
+            texts = whole["row"].field(place)
+            for batch in chunks([whole.append_column("text", texts)], most=2 << 20):
+                known = batch["readable"].to_numpy(zero_copy_only=False)
+                languages, scores = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
+                if known.any():
+                    best, scores[known] = shared.value.score(batch["text"].filter(batch["readable"]).to_pylist())
+                    languages[known] = np.array(shared.value.languages, object)[best]
+                yield pa.RecordBatch.from_arrays([batch["row"], pa.array(languages, pa.string()), pa.array(scores)], ["row", "lang_pred", "score"])
+
+    return shape.mapInArrow(label, StructType([shape.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:

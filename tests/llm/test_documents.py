@@ -301,3 +301,10 @@ def test_rows_that_share_an_id_are_all_found(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     found = vector_search.search(table, table.where("vec_id = 0"), k=3).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in found] == [(1, 230 * 256), (2, 128 * 256), (1, 25 * 256)]
+
+
+def test_language_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "der Hund", "de", 5), (2, None, None, 6)], "doc_id long, text string, lang string, `content-type` int")
+    found = language_id.classify(docs, language_id.train(docs)).select("row.*", "lang_pred").orderBy("doc_id")
+    assert found.columns == [*docs.columns, "lang_pred"]
+    assert [tuple(r) for r in found.collect()] == [(1, "der Hund", "de", 5, "de"), (2, None, None, 6, "und")]
