@@ -55,7 +55,8 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     hash; so the first occurrence of any line stays.  Blank lines aren't compared and
     share the fate of the line before them.  Returns ``doc_id, text`` (what is left,
     perhaps nothing), ``lines`` (before) and ``removed_lines``.  Repeated rows of a
-    document are treated alike.
+    document are treated alike; rows that share an id but not the text are compared
+    like documents of different ids.
 
     Only hashes are compared across the whole corpus; contents travel for runs whose
     hash repeats.  A run that very many documents share is combined before the
@@ -66,19 +67,19 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, version, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "version", "text"))):
                 lines, runs = _runs(text)
-                rows += [(doc_id, place, xxhash.xxh3_64_intdigest("\n".join(lines[a:b])) - (1 << 63)) for place, (a, b) in enumerate(runs)]
+                rows += [(doc_id, version, place, xxhash.xxh3_64_intdigest("\n".join(lines[a:b])) - (1 << 63)) for place, (a, b) in enumerate(runs)]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "place", "hash"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "version", "place", "hash"])
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, most=2 << 20):
             rows = []
-            for doc_id, text, places in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), batch["places"].to_pylist()):
+            for doc_id, version, text, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "version", "text", "places"))):
                 lines, runs = _runs(text)
-                rows += [(doc_id, place, "\n".join(lines[slice(*runs[place])])) for place in places]
-            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.string()))], ["doc_id", "place", "content"])
+                rows += [(doc_id, version, place, "\n".join(lines[slice(*runs[place])])) for place in places]
+            yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.string()))], ["doc_id", "version", "place", "content"])
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -88,14 +89,15 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
                 rows.append((doc_id, left, text.count("\n") + 1, removed))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.int64(), pa.int64()))], ["doc_id", "text", "lines", "removed_lines"])
 
-    docs = identified(docs)
-    hashes = stored(docs.mapInArrow(digest, "doc_id bigint, place bigint, hash bigint"), folder, "hashes")
+    # Rows that share an id but not the text are documents of their own.
+    docs, key = identified(docs).withColumn("version", F.xxhash64("text")), ["doc_id", "version"]
+    hashes = stored(docs.mapInArrow(digest, "doc_id bigint, version bigint, place bigint, hash bigint"), folder, "hashes")
     repeated = stored(hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), folder, "repeated")
-    places = stored(hashes.join(repeated, "hash").groupBy("doc_id").agg(F.collect_set("place").alias("places")), folder, "places")
+    places = stored(hashes.join(repeated, "hash").groupBy(*key).agg(F.collect_set("place").alias("places")), folder, "places")
 
-    found = stored(docs.join(places, "doc_id").mapInArrow(contents, "doc_id bigint, place bigint, content string"), folder, "contents")
-    found = found.withColumn("hash", F.xxhash64("content")).withColumn("at", F.struct("doc_id", "place"))
+    found = stored(docs.join(places, key).mapInArrow(contents, "doc_id bigint, version bigint, place bigint, content string"), folder, "contents")
+    found = found.withColumn("hash", F.xxhash64("content")).withColumn("at", F.struct(*key, "place"))
     firsts = stored(found.groupBy("hash").agg(F.min("at").alias("first"), F.min_by("content", "at").alias("kept")), folder, "firsts")
     gone = found.join(firsts, "hash").where((F.col("content") == F.col("kept")) & (F.col("at") != F.col("first")))
-    gone = stored(gone.groupBy("doc_id").agg(F.collect_set("place").alias("gone")), folder, "gone")
-    return docs.join(gone, "doc_id", "left").mapInArrow(rebuild, "doc_id bigint, text string, lines bigint, removed_lines bigint")
+    gone = stored(gone.groupBy(*key).agg(F.collect_set("place").alias("gone")), folder, "gone")
+    return docs.join(gone, key, "left").mapInArrow(rebuild, "doc_id bigint, text string, lines bigint, removed_lines bigint")

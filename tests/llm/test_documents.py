@@ -308,3 +308,13 @@ def test_language_keeps_columns_of_any_name(spark):
     found = language_id.classify(docs, language_id.train(docs)).select("row.*", "lang_pred").orderBy("doc_id")
     assert found.columns == [*docs.columns, "lang_pred"]
     assert [tuple(r) for r in found.collect()] == [(1, "der Hund", "de", 5, "de"), (2, None, None, 6, "und")]
+
+
+def test_lines_of_texts_that_share_an_id(spark):
+    """Made-up passages: the id 1 has two texts, one of which repeats a line of the document before it."""
+    shared, own = "a line that two of these documents have in common, word for word", "a line of its own that is as long as the other one, or longer"
+    rows = [(0, f"x\n{shared}"), (1, "short"), (1, f"{own}\n{shared}\nend"), (1, f"{own}\n{shared}\nend")]
+    found = line_dedup.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.removed_lines) for r in found) == sorted(
+        [(0, f"x\n{shared}", 0), (1, "short", 0), (1, f"{own}\nend", 1), (1, f"{own}\nend", 1)]
+    )
