@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from fleetwatch.llm.tokens import chunks, encoder
+from fleetwatch.llm.tokens import chunks, forget
 
 BUCKETS, ORDERS = 1 << 15, (2, 3, 4)
 UNKNOWN = "und"
@@ -85,6 +85,7 @@ def train(labelled: DataFrame, samples: int = 2000) -> Model:
         def row(lang: str, found: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({"lang": pa.array([lang], pa.string()), "counts": pa.array([found.astype("<i4").tobytes()], pa.binary())})
 
+        forget()
         current, found = None, np.zeros(BUCKETS + 1, np.int64)
         for batch in chunks(batches):
             by: dict[str, list[str]] = {}
@@ -131,7 +132,7 @@ def classify(docs: DataFrame, model: Model) -> DataFrame:
     place = rows.columns.index("text")
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder.cache_clear()  # a worker that tokenized before gives that memory back
+        forget()
         for whole in batches:
             # The row holds the text already; it isn't sent a second time.
             texts = whole["row"].field(place)

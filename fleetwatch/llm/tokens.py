@@ -95,6 +95,12 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def forget() -> None:
+    """Give back what this worker keeps from tokenizing, before it turns to other work."""
+    encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 12 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of about ``most`` bytes in ``column``, so that long texts don't add up."""
     for batch in batches:
