@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,20 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def clustered(df: DataFrame, keys: list[str], size: Column, folder: str, name: str, bucket_bytes: int = 512 << 20) -> DataFrame:
+    """``df`` written below a run's shared folder in buckets of ``keys``, and read back.
+
+    Joins on exactly these keys then read the rows where they lie; only the other side
+    is shuffled.  ``size`` gives the bytes of a row, and a bucket holds about
+    ``bucket_bytes`` or less.  The table's entry in the catalog is named at random.
+    """
+    spark, table = df.sparkSession, f"clustered_{uuid.uuid4().hex}"
+    total = df.agg(F.sum(size)).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / bucket_bytes))
+    df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).option("path", f"{folder}/{name}").saveAsTable(table)
+    return spark.table(table)
+
+
 def run_folder(df: DataFrame, job: str) -> str:
     """A fresh folder for one run in the shared folder of the session."""
     return work_dir(df.sparkSession, job)

@@ -167,6 +167,14 @@ def test_repeated_lines_go_once(spark):
         assert [line for line in left if line not in passage] == own
 
 
+def test_chunk_borders_resist_shifts():
+    rng = random.Random(4)
+    passage, before = [sentence(rng, 8) for _ in range(200)], [sentence(rng, 8) for _ in range(7)]
+    alone, shifted = line_dedup._borders(passage), line_dedup._borders(before + passage)
+    assert 20 < len(alone) < 150
+    assert [b - len(before) for b in shifted if b > len(before) + 1] == [b for b in alone if b > 1]
+
+
 def test_groups_that_fit_a_shard_stay_whole(spark):
     sizes = [80, 70, 60, 50, 50, 40, 30, 20]
     rows = [(i, f"text {k}") for i, k in enumerate(k for k, size in enumerate(sizes) for _ in range(size))]
