@@ -46,7 +46,12 @@ def clustered(df: DataFrame, keys: list[str], size: Column, folder: str, name: s
 
 
 def run_folder(df: DataFrame, job: str) -> str:
-    """A fresh folder for one run in the shared folder of the session."""
+    """A fresh folder for one run in the shared folder of the session.
+
+    Every step of a run is written there, so Spark may delete a query's shuffle files as
+    soon as the query ends; otherwise they would add up until the session does.
+    """
+    df.sparkSession.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     return work_dir(df.sparkSession, job)
 
 
