@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetwatch.functions import cipher
 from fleetwatch.operators import detectors as det
 from fleetwatch.operators import (
+    access,
     blocking,
     explain,
     governance,
@@ -30,6 +31,7 @@ from fleetwatch.operators import (
     rule_changes,
     scoring,
     telemetry,
+    timeline,
     warehouse,
 )
 from fleetwatch.plans.fleet_scan import ALERT_COLUMNS, run_fleet_scan
@@ -519,6 +521,11 @@ def policy_inventory(spark: SparkSession, root: str) -> DataFrame:
     return governance.policy_inventory(governance.current_access(t.pg_roles, t.pg_policies))
 
 
+def effective_access(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return access.effective_access(t.pg_roles, t.pg_table_grants, t.pg_policies)
+
+
 def audit_access_changes(spark: SparkSession, root: str) -> DataFrame:
     """Find what changed between access snapshots; the changes and their audit rows are published together."""
     t = Tables(spark, root)
@@ -540,6 +547,10 @@ def unused_indexes(spark: SparkSession, root: str) -> DataFrame:
     return history.unused_indexes(Tables(spark, root).pg_table_stats)
 
 
+def health_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.health_timeline(scoring.fleet_scan_rows(*_scans_and_findings(Tables(spark, root))))
+
+
 def fix_durability(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return history.fix_durability(t.remediation_actions, t.detected_issues)

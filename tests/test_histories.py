@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatch import jobs
-from fleetwatch.operators import blocking, history, registry, rule_changes
+from fleetwatch.operators import access, blocking, history, registry, rule_changes, timeline
 from fleetwatch.schemas import DETECTED_ISSUES, PG_ACTIVITY, PG_STATEMENTS, PG_TABLE_STATS, REMEDIATION_ACTIONS, REMEDIATION_REQUESTS, REMEDIATION_RULES
 from fleetwatch.sources import ingest
 from fleetwatch.sources.tables import Tables
@@ -220,3 +220,35 @@ def test_a_second_ingest_puts_no_row_aside_again(spark, tmp_path):
         report, = ingest.ingest_table(spark, f"{tmp_path}/landing", f"{tmp_path}/out", "pg_statements").collect()
         counts.append((report.rows_quarantined, report.rows_written, spark.read.parquet(f"{tmp_path}/out/_quarantine/pg_statements").count()))
     assert counts == [(3, 1, 3), (3, 0, 3)]
+
+
+# ---------------------------------------------------------------- health over time
+
+
+def test_health_timeline_splits_states_at_midnight(spark):
+    rows = [("a", at(0), 100, "Healthy"), ("a", at(60), 40, "At Risk"), ("a", at(60), 40, "At Risk"), ("a", at(36 * 60), None, None), ("a", at(37 * 60), 90, "Healthy"), ("b", at(0), 10, "At Risk")]
+    scans = spark.createDataFrame(rows, "connection_id string, snapshot_ts timestamp, health_score int, band string")
+    found = {r.health_date.day: tuple(r)[2:] for r in timeline.health_timeline(scans).collect()}
+    hour = 3600.0
+    assert found == {
+        1: (hour, 0.0, 11 * hour, 0.0, pytest.approx((100 + 11 * 40) / 12), 40),
+        2: (0.0, 0.0, 24 * hour, 0.0, 40.0, 40),
+        3: (0.0, 0.0, 0.0, hour, None, None),
+    }
+
+
+def test_effective_access_of_owners_public_and_superusers(spark):
+    """Made-up roles and grants of one database."""
+    roles = spark.createDataFrame(
+        [("c", at(5), name, login, boss, until) for name, login, boss, until in
+         [("ann", True, False, None), ("bob", True, False, at(9)), ("root", True, True, None), ("gone", True, False, at(5)), ("group", False, False, None)]],
+        "connection_id string, snapshot_ts timestamp, rolname string, rolcanlogin boolean, rolsuper boolean, rolvaliduntil timestamp",
+    )
+    grants = spark.createDataFrame(
+        [("c", at(5), "ann", "s", "t", "UPDATE"), ("c", at(5), "PUBLIC", "s", "t", "SELECT"), ("c", at(5), "group", "s", "u", "SELECT"), ("c", at(1), "bob", "s", "u", "SELECT"), ("c", at(5), "bob", "pg_catalog", "x", "SELECT")],
+        "connection_id string, snapshot_ts timestamp, grantee string, table_schema string, table_name string, privilege_type string",
+    )
+    policies = spark.createDataFrame([("c", at(5), "s", "t")], "connection_id string, snapshot_ts timestamp, schemaname string, tablename string")
+    found = {(r.rolname, r.table_name): (r.privileges, r.only_public, r.row_limited) for r in access.effective_access(roles, grants, policies).collect()}
+    every = (list(access.TABLE_PRIVILEGES), False, False)
+    assert found == {("ann", "t"): (["SELECT", "UPDATE"], False, True), ("bob", "t"): (["SELECT"], True, True), ("root", "t"): every, ("root", "u"): every}
