@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.llm.common import run_folder, stored
 
-BLOCK_ROWS, QUERY_ROWS = 1 << 16, 64
+BLOCK_ROWS, BLOCK_VALUES = 1 << 18, 1 << 24  # most rows and components of a block
+QUERY_ROWS = 128  # fewer queries aren't worth a task of their own
 SLICES = 6  # bits kept of each quantised attribute
 
 
@@ -28,37 +28,53 @@ class SlicedBlock:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.shift = max(0, int(np.abs(vectors).max(initial=0)).bit_length() + 1 - SLICES)
-        coarse = (vectors >> self.shift) + (1 << SLICES - 1)
-        self.slices = np.stack([_pack((coarse >> b & 1).astype(bool).T) for b in range(SLICES)], axis=1)
-        self.all = _pack(np.ones((1, len(ids)), bool))[0]
+        self.shift = max(0, max(int(vectors.max(initial=0)), -int(vectors.min(initial=0))).bit_length() + 1 - SLICES)
+        self.slices = np.zeros((vectors.shape[1], SLICES, -(-len(ids) // 64)), np.uint64)
         # What quantising loses, apart from a part that all rows share.
-        self.rest = np.sqrt(((vectors - (vectors >> self.shift << self.shift) - ((1 << self.shift) - 1) / 2) ** 2).sum(axis=1).max(initial=0))
-        self.norm = np.sqrt(((coarse - (1 << SLICES - 1)).astype(float) ** 2).sum(axis=1).max(initial=0)) * 2.0**self.shift
+        self.rest = self.norm = 0.0
+        for start in range(0, len(ids), 1 << 13):
+            some = vectors[start : start + (1 << 13)].astype(np.int64)
+            coarse = some >> self.shift
+            lost = some - (coarse << self.shift) - ((1 << self.shift) - 1) / 2
+            self.rest = max(self.rest, np.sqrt((lost**2).sum(axis=1).max()))
+            self.norm = max(self.norm, np.sqrt((coarse.astype(float) ** 2).sum(axis=1).max()) * 2.0**self.shift)
+            for b in range(SLICES):
+                bits = _pack((coarse + (1 << SLICES - 1) >> b & 1).astype(bool).T)
+                self.slices[:, b, start // 64 : start // 64 + bits.shape[1]] = bits
+        self.gaps = ~self.slices
+        self.all = _pack(np.ones((1, len(ids)), bool))[0]
 
     def _sum(self, factors: np.ndarray) -> list[np.ndarray]:
         """Bitmaps of every row's sum of factor times attribute, lowest bit first.
 
-        A negative factor adds the complement instead, which shifts all sums alike.
+        A factor is a sum and difference of few powers of two.  What is taken off is
+        added as its complement instead, which shifts all sums alike.
         """
-        top = int(np.abs(factors).sum()) * ((1 << SLICES) - 1)
-        total = [np.zeros_like(self.all) for _ in range(max(1, top.bit_length()))]
+        top = int(np.abs(factors).sum()) * 2 << SLICES
+        due = [[] for _ in range(top.bit_length() + 1)]  # bitmaps still to be added, by place
+
+        def add(place: int, bitmap: np.ndarray) -> None:
+            while len(due[place]) == 2:
+                one, two = due[place]
+                odd = one ^ two
+                due[place] = [odd ^ bitmap]
+                place, bitmap = place + 1, one & two | odd & bitmap
+            due[place].append(bitmap)
+
         for dim, factor in enumerate(factors.tolist()):
-            slices = self.slices[dim] if factor >= 0 else ~self.slices[dim]
-            for bit in range(abs(factor).bit_length()):
-                if abs(factor) >> bit & 1:
-                    carry = None
-                    for at in range(bit, len(total)):
-                        old, new = total[at], slices[at - bit] if at - bit < SLICES else None
-                        if new is None and carry is None:
-                            break
-                        if new is None or carry is None:
-                            one = carry if new is None else new
-                            total[at], carry = old ^ one, old & one
-                        else:
-                            odd = old ^ new
-                            total[at], carry = odd ^ carry, old & new | odd & carry
-        return total
+            bit = 0
+            while factor:
+                if factor & 1:
+                    digit = 2 - (factor & 3)
+                    factor -= digit
+                    for place, bitmap in enumerate((self.slices if digit > 0 else self.gaps)[dim], bit):
+                        add(place, bitmap)
+                factor, bit = factor >> 1, bit + 1
+        nothing = np.zeros_like(self.all)
+        for place in range(len(due) - 1):
+            if len(due[place]) == 2:
+                add(place, nothing)
+        return [maps[0] if maps else nothing for maps in due]
 
     def top(self, query: np.ndarray, own_id: int, k: int) -> list[tuple[int, int]]:
         """The ``k`` best ``(vec_id, score)`` of the block, but for the query itself."""
@@ -86,7 +102,7 @@ class SlicedBlock:
                 above, equal = above | equal & total[bit], equal & ~total[bit]
         rows = np.flatnonzero(np.unpackbits((above | equal).view(np.uint8), bitorder="little")[: len(self.ids)])
         rows = rows[self.ids[rows] != own_id]
-        scores = self.vectors[rows] @ query
+        scores = self.vectors[rows].astype(np.int64) @ query
         if len(rows) > k:
             keep = scores >= np.partition(scores, -k)[-k]
             rows, scores = rows[keep], scores[keep]
@@ -94,11 +110,11 @@ class SlicedBlock:
         return list(zip(self.ids[rows[best]].tolist(), scores[best].tolist()))
 
 
-def _vectors(cells: pa.Array | pd.Series, width: int) -> np.ndarray:
+def _vectors(lists: pa.ListArray, width: int) -> np.ndarray:
     """Equally long integer rows; shorter vectors end in zeros."""
-    out = np.zeros((len(cells), width), np.int64)
-    for row, values in zip(out, cells):
-        row[: len(values)] = values
+    values = lists.flatten().to_numpy()
+    out = np.zeros((len(lists), width), values.dtype)
+    out[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = values
     return out
 
 
@@ -111,10 +127,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     zeros.  Identical rows count once; if different rows share an id, all can be found,
     and the smallest of them is the query.  Returns ``query_id, rank, vec_id, score``.
 
-    Blocks of vectors meet blocks of queries; each meeting returns ``k`` rows a query,
-    so what is merged at the end doesn't depend on how many vectors are alike.
+    Every task indexes one block of vectors, bounded in rows and bytes, and answers the
+    queries as they stream past it, so its memory doesn't grow with either side.  It
+    returns ``k`` rows a query, however many vectors are alike.
     """
-    folder = run_folder(vectors, "vector-search")
+    spark, folder = vectors.sparkSession, run_folder(vectors, "vector-search")
 
     def whole(side: DataFrame) -> DataFrame:
         x = F.transform("embedding", lambda v: v.cast("double"))
@@ -125,34 +142,39 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     rows = stored(whole(vectors).distinct(), folder, "vectors")
     asked = stored(whole(queries).groupBy("vec_id").agg(F.min("v").alias("v")), folder, "queries")
-    total, width = rows.agg(F.count("*"), F.max(F.size("v"))).first()
-    questions, asked_width = asked.agg(F.count("*"), F.max(F.size("v"))).first()
-    width = max(width or 0, asked_width or 0)
-    blocks, groups = max(1, -(-total // BLOCK_ROWS)), max(1, -(-questions // QUERY_ROWS))
-
-    def gather(name: str):
-        def one(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-            part = part.sort_values("vec_id")
-            return pd.DataFrame({name: [key[0]], f"{name}_ids": [part["vec_id"].to_numpy(np.int64).tobytes()], f"{name}_rows": [_vectors(part["v"], width).astype("<i8").tobytes()]})
-
-        return one
-
-    def packed(side: DataFrame, name: str, count: int) -> DataFrame:
-        dealt = side.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int"))
-        return stored(dealt.groupBy(name).applyInPandas(gather(name), f"{name} int, {name}_ids binary, {name}_rows binary"), folder, name)
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, index = None, None
+    measures = [F.count("*"), F.max(F.size("v")), F.max(F.array_max("v")), F.min(F.array_min("v"))]
+    (total, *sizes), (questions, *asked_sizes) = rows.agg(*measures).first(), asked.agg(*measures).first()
+    width, high, low = ([x or 0 for x in pair] for pair in zip(sizes, asked_sizes))
+    width, largest = max(width), max(*high, -min(low))
+    kind = "smallint" if largest < 1 << 15 else "int" if largest < 1 << 31 else "bigint"
+    blocks = max(1, -(-total // BLOCK_ROWS), -(-total * width // BLOCK_VALUES))
+    # With fewer blocks than cores, several tasks share the queries of a block.
+    shares = max(1, min(-(-questions // QUERY_ROWS), -(-spark.sparkContext.defaultParallelism // blocks)))
+
+    def dealt(side: DataFrame, is_query: bool) -> DataFrame:
+        """The rows of one side, each in every task that needs it."""
+        block, share = (F.pmod(F.xxhash64("vec_id", "v"), F.lit(n)).cast("int") for n in (blocks, shares))
+        task = F.sequence(F.lit(0), F.lit(blocks - 1)) if is_query else F.sequence(F.lit(0), F.lit(shares - 1))
+        task = F.transform(task, lambda n: n * shares + share if is_query else block * shares + n)
+        return side.select(F.explode(task).alias("task"), F.lit(is_query).alias("is_query"), F.col("vec_id").cast("long"), F.col("v").cast(f"array<{kind}>"))
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's vectors come first, then its queries."""
+        ids, parts, index = [], [], None
         for batch in batches:
-            for row in batch.to_pylist():
-                if row["block"] != last:
-                    last, index = row["block"], SlicedBlock(np.frombuffer(row["block_ids"], np.int64), np.frombuffer(row["block_rows"], np.int64).reshape(-1, width))
-                ids, asked = np.frombuffer(row["ask_ids"], np.int64), np.frombuffer(row["ask_rows"], np.int64).reshape(-1, width)
-                found = [(q, i, s) for q, v in zip(ids.tolist(), asked) for i, s in index.top(v, q, k)]
-                yield pa.RecordBatch.from_arrays([pa.array([f[c] for f in found], pa.int64()) for c in range(3)], ["query_id", "vec_id", "score"])
-
-    asks = packed(asked, "ask", groups).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    pairs = asks.repartition(max(8, min(groups * blocks, 4096)), "ask", "block").join(packed(rows, "block", blocks), "block")
+            vec_ids, vectors = batch["vec_id"].to_numpy(), _vectors(batch["v"], width)
+            start = len(batch) - batch["is_query"].true_count
+            if start:
+                ids.append(vec_ids[:start])
+                parts.append(vectors[:start])
+            if start == len(batch) or not parts and index is None:
+                continue
+            if index is None:
+                index, ids, parts = SlicedBlock(np.concatenate(ids), np.concatenate(parts)), [], []
+            found = [(q, i, s) for q, v in zip(vec_ids[start:].tolist(), vectors[start:].astype(np.int64)) for i, s in index.top(v, q, k)]
+            yield pa.RecordBatch.from_arrays([pa.array([f[c] for f in found], pa.int64()) for c in range(3)], ["query_id", "vec_id", "score"])
+
+    meetings = dealt(rows, False).unionByName(dealt(asked, True)).repartitionById(blocks * shares, "task").sortWithinPartitions("is_query")
+    found = meetings.select("is_query", "vec_id", "v").mapInArrow(answer, "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = pairs.mapInArrow(meet, "query_id bigint, vec_id bigint, score bigint")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -13,6 +13,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwatch.llm import exact_dedup, language_id, line_dedup, mixing, near_duplicates, packing, quality, sharding, token_files, vector_search
 from fleetwatch.llm.tokens import Encoder, vocabulary
@@ -326,3 +327,12 @@ def test_lines_of_texts_that_share_an_id(spark):
     assert sorted((r.doc_id, r.text, r.removed_lines) for r in found) == sorted(
         [(0, f"x\n{shared}", 0), (1, "short", 0), (1, f"{own}\nend", 1), (1, f"{own}\nend", 1)]
     )
+
+
+def test_search_hands_each_vector_to_few_tasks(spark, monkeypatch):
+    """What reaches the searching tasks grows with the vectors, not with vectors times queries."""
+    reached, plain = [], type(spark.range(1)).mapInArrow
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", lambda df, *rest: reached.append(df) or plain(df, *rest))
+    table = spark.range(12800).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+    vector_search.search(table, table)
+    assert reached[0].toArrow().nbytes < (spark.sparkContext.defaultParallelism + 1) * 12800 * 50
