@@ -461,6 +461,18 @@ def test_apply_fixes_logs_and_resolves(spark):
     assert [(r["status"], r["sql_applied"]) for r in acts.collect()] == [("applied", "REINDEX TABLE t;")]
 
 
+def test_fixes_broadcast_no_issue_ids(spark):
+    issues = table(spark, "detected_issues", [{"id": "i1", "is_resolved": False}, {"id": "i2", "is_resolved": False}])
+    actions, rules = table(spark, "remediation_actions", [{"id": "a1"}]), table(spark, "remediation_rules", [{"id": "r1"}])
+    asked = {"operation": "fix", "action_type": "reindex", "requested_at": T0, "requested_by": "u1"}
+    requests = table(spark, "remediation_requests", [{"request_id": n, "issue_id": i, **asked} for n, i in enumerate(["i1", "i9"])])
+    for part in ledger.apply_fix_requests(issues, actions, rules, requests).values():
+        assert part.collect()
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert all("rule_id" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+
+
 def test_role_and_grant_inventories(spark):
     # made-up role and grant rows as a collector would land them
     roles = spark.createDataFrame(
