@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -13,12 +14,19 @@ import pyarrow.compute as pc
 
 # Characters up to U+00FF: letters, digits and other numbers.  Their classes never change.
 LETTER, NUMBER = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼½¾"
-# Where byte-level BPE vocabularies of this family cut a text before merging.
+SPACES = r"\s\v\x{85}\x{a0}"
+# Where byte-level BPE vocabularies of this family cut a text before merging, as Arrow's and as Python's patterns.
+CUTS = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{SPACES}{LETTER}{NUMBER}]+|[{SPACES}]"
 PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^\s{LETTER}{NUMBER}]+|\s+(?!\S)|\s+")
 BEYOND = re.compile("[^\x00-\xff]")
+# Words that Arrow's patterns can't cut: characters beyond U+00FF, or several of white space in a row.
+ODD = rf"[^\x00-\x{{ff}}]|[{SPACES}][{SPACES}]"
 # Texts with white space before a space, or with control characters, are encoded in one go.
 UNEVEN = r"[\s\v\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] |[\x00-\x08\x0e-\x1f]"
-FIRST = "\x01"
+CUT = "\x01"
+# Byte-level vocabularies write bytes that don't print as the characters from U+0100 on.
+PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+ALPHABET = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in PRINTED)}
 
 
 def vocabulary(name: str) -> str:
@@ -45,15 +53,27 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         self.limit = limit
 
-    def _pieces(self, word: str) -> list[str]:
-        word = word[1:] if word.startswith(FIRST) else word if self.folds else " " + word
-        if BEYOND.search(word):
-            return [word]
-        return PIECE.findall(word.lower() if self.folds else word)
+    def _pieces(self, words: pa.Array) -> pa.ListArray:
+        """The pieces of each word, after an empty one."""
+        cut = pc.replace_substring_regex(pc.utf8_lower(words) if self.folds else words, CUTS, CUT + r"\0")
+        odd = pc.match_substring_regex(words, ODD)
+        if pc.any(odd).as_py():
+            apart = [[w] if BEYOND.search(w) else PIECE.findall(w.lower() if self.folds else w) for w in words.filter(odd).to_pylist()]
+            cut = pc.replace_with_mask(cut, odd, pa.array([CUT + CUT.join(pieces) for pieces in apart]))
+        return pc.split_pattern(cut, CUT)
 
     def _learn(self, pieces: list[str]) -> None:
-        for k in range(0, len(pieces), 512):
-            part = pieces[k : k + 512]
+        """Remember the ids of new pieces.  Runs of letters are never cut further, so they go straight to the model."""
+        merge, code, other = self.tokenizer.model.tokenize, self.dtype.char, []
+        for piece in pieces:
+            plain = piece.isascii()
+            if not piece.lstrip(" ").isalpha() or not plain and BEYOND.search(piece):
+                other.append(piece)
+                continue
+            symbols = piece.replace(" ", "Ġ") if plain else piece.encode().decode("latin-1").translate(ALPHABET)
+            self.known[piece] = array(code, [token.id for token in merge(symbols)]).tobytes()
+        for k in range(0, len(other), 512):
+            part = other[k : k + 512]
             found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, self.dtype)
             ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part)), side="right")
@@ -62,33 +82,47 @@ class Encoder:
                 self.known[piece] = ids[start:end].tobytes()
                 start = end
 
+    def _ids(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of different pieces."""
+        texts = pieces.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
+        if len(self.known) > self.limit:
+            self.known.clear()
+        self._learn([p for p in texts if p not in self.known])
+        found = [self.known[p] for p in texts]
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) // self.dtype.itemsize
+        return _lists(np.concatenate([[0], ends]), pa.array(np.frombuffer(b"".join(found), self.dtype)))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one after another, and the number of ids of each text."""
         uneven = pc.match_substring_regex(texts, UNEVEN)
         even = pc.if_else(uneven, "", texts)
-        words = pc.split_pattern(pc.binary_join_element_wise(FIRST, even, ""), " ")
+        # a space belongs to the word after it, unless the vocabulary has no white space
+        words = pc.split_pattern(even, " ") if self.folds else pc.split_pattern(pc.replace_substring(even, " ", CUT + " "), CUT)
         coded = words.flatten().dictionary_encode()
-        pieces = [self._pieces(w) for w in coded.dictionary.to_pylist()]
-        flat = [p for ps in pieces for p in ps]
-        if len(self.known) > self.limit:
-            self.known.clear()
-        self._learn([p for p in dict.fromkeys(flat) if p not in self.known])
-        found = [self.known[p] for p in flat]
-        sizes = np.concatenate([[0], np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))]) // self.dtype.itemsize
-        bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))])
-        lists = pa.ListArray.from_arrays(pa.array(sizes[bounds], pa.int32()), pa.array(np.frombuffer(b"".join(found), self.dtype)))
-        taken = lists.take(coded.indices)
-        ids, borders = taken.flatten().to_numpy(), np.concatenate([[0], np.cumsum(taken.value_lengths().to_numpy())])
-        ends = borders[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        pieces = self._pieces(coded.dictionary)
+        parts = pieces.flatten().dictionary_encode()
+        lists = _joined(pieces.offsets, self._ids(parts.dictionary).take(parts.indices))
+        taken = _joined(words.offsets, lists.take(coded.indices))
+        ids, counts = taken.flatten().to_numpy(), taken.value_lengths().to_numpy()
         if not pc.any(uneven).as_py():
-            return ids, np.diff(ends)
-        rows = np.flatnonzero(uneven.to_numpy(zero_copy_only=False))
-        parts = [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
-        for row in rows.tolist():
+            return ids, counts
+        ends = np.cumsum(counts)
+        parts = [ids[a:b] for a, b in zip(ends - counts, ends)]
+        for row in np.flatnonzero(uneven.to_numpy(zero_copy_only=False)).tolist():
             parts[row] = np.array(self.tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids, self.dtype)
         return np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
 
 
+def _lists(borders: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), values)
+
+
+def _joined(offsets: pa.Array, lists: pa.ListArray) -> pa.ListArray:
+    """Neighbouring lists made one, from each of ``offsets`` to the next."""
+    borders = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(), dtype=np.int64)])
+    return _lists(borders[offsets.to_numpy() - offsets[0].as_py()], lists.flatten())
+
+
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
     """One encoder for each Python worker, kept from task to task."""

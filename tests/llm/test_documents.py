@@ -305,6 +305,25 @@ def test_token_ids_equal_the_tokenizer(name):
     assert ids.tolist() == [i for w in want for i in w]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_skip_the_costly_cutting(name):
+    """Only digits, signs and line ends are cut and normalised again; words go straight to the merges."""
+    encoder, sent = Encoder(vocabulary(name)), []
+
+    class Watched:
+        model = encoder.tokenizer.model
+
+        def encode(self, pieces, **options):
+            sent.extend(pieces)
+            return plain.encode(pieces, **options)
+
+    plain, encoder.tokenizer = encoder.tokenizer, Watched()
+    text = "Plain words, déjà vus,\nÀ la carte: 42 of them."
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sent and not any(c.isalpha() for piece in sent for c in piece)
+
+
 def test_rows_that_share_an_id_are_all_found(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [0.1, 0.0], 1), (1, [0.9, 0.0], 1), (1, [0.9, 0.0], 1), (2, [0.5, 0.0], 1)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
