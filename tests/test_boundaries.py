@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetwatch.functions import cipher
 from fleetwatch.operators import detectors, explain, governance, ledger, metrics, registry, reports, scoring, telemetry
 from fleetwatch.schemas import TABLES
-from fleetwatch.session import configure
+from fleetwatch.session import configure, work_dir
 from fleetwatch.sources import backup
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
@@ -354,6 +354,16 @@ def test_scans_before_an_open_issue_do_not_count_for_it(spark):
     assert ledger.reconcile(scans, findings, later).count() == 0
 
 
+def test_ledger_changes_do_not_work_out_findings_again(spark):
+    scans = spark.createDataFrame([(CID, T0, "postgresql", ["activity"])],
+                                  "connection_id string, snapshot_ts timestamp, engine string, sources_read array<string>")
+    folder = work_dir(spark, "findings-test")
+    spark.createDataFrame([(CID, T0, "long_transaction:7", "long_transaction", "high", "t", 1, "d", "PID 7")], FOUND).write.parquet(folder)
+    changes = ledger.reconcile(scans, spark.read.parquet(folder), table(spark, "detected_issues", []))
+    assert changes.count() == 1
+    assert not [f for f in changes.inputFiles() if folder in f]
+
+
 def test_reconcile_resolves_open_issue_absent_from_next_scan(spark):
     ts = T0 + dt.timedelta(hours=1)
     scans = spark.createDataFrame([(CID, ts, "postgresql", ["table_stats"])],
